@@ -1,0 +1,20 @@
+"""Size checks that guard broadcast joins.
+
+A side is broadcast only after counting at most ``max_rows + 1`` of its rows
+proves it small; anything larger is left to the planner, which shuffles it
+(or lets adaptive execution broadcast it once its real size is known).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
