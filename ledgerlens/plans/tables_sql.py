@@ -151,3 +151,81 @@ FROM client_account_types
 WHERE {_t('active')} = 'Yes'
   AND {_t('clntcode')} IN (SELECT {_t('clntcode')} FROM client_register)
 """
+
+# Lower camel case of a logged column name: split on '_', '-' and white space; the first part
+# lower-cased whole, every later part with an upper-case first letter.
+_CAMEL_PARTS = (
+    r"list_transform(regexp_split_to_array({col}, '[_\-\s]+'), "
+    r"lambda p, i: CASE WHEN i = 1 THEN lower(p) ELSE upper(substr(p, 1, 1)) || lower(substr(p, 2)) END)"
+)
+
+
+def _camel(col: str) -> str:
+    return f"array_to_string({_CAMEL_PARTS.format(col=col)}, '')"
+
+
+LOWER_CAMEL_LOG_COLUMNS_SQL = f"SELECT DISTINCT logcolumn, {_camel('logcolumn')} AS name FROM change_log"
+
+UPPER_CAMEL_LOG_COLUMNS_SQL = f"""
+SELECT logcolumn, upper(substr(name, 1, 1)) || substr(name, 2) AS name
+FROM (SELECT DISTINCT logcolumn, {_camel('logcolumn')} AS name FROM change_log)
+"""
+
+USABLE_LOG_CELLS_SQL = f"""
+SELECT seqno, {_t('logtable')} AS logtable, {_t('tablekey1')} AS logkey, {_t('logaction')} AS logaction,
+       {_camel(_t('logcolumn'))} AS "column", {_t('aftervalue')} AS aftervalue, logdatetime
+FROM change_log
+WHERE {_t('tablekey1')} <> '' AND aftervalue IS NOT NULL
+"""
+
+HOT_INSTRUMENT_CHANGES_SQL = f"""
+WITH cells AS ({USABLE_LOG_CELLS_SQL}),
+pairs AS (
+  SELECT logkey, "column", COUNT(*) AS cells, MAX(logdatetime) AS last_change
+  FROM cells WHERE logtable = 'Instrument' GROUP BY logkey, "column"
+),
+cut AS (SELECT MIN(cells) AS c FROM (SELECT cells FROM pairs ORDER BY cells DESC LIMIT 100))
+SELECT logkey, "column", cells, last_change,
+       CAST(DENSE_RANK() OVER (ORDER BY cells DESC) AS INTEGER) AS rank
+FROM pairs WHERE cells >= (SELECT c FROM cut)
+"""
+
+PAGE_OF_ORDERS_SQL = """
+SELECT position, mqdatetime, hostname, orderrefid, subaccountid, instrumentid, cashledgerdelta, instledgerdelta,
+       mqstatus, mqdate, msgtext
+FROM (SELECT *, row_number() OVER (ORDER BY mqdatetime NULLS FIRST, hostname NULLS FIRST, orderrefid NULLS FIRST,
+                                           subaccountid NULLS FIRST, instrumentid NULLS FIRST,
+                                           cashledgerdelta NULLS FIRST, instledgerdelta NULLS FIRST,
+                                           mqstatus NULLS FIRST, mqdate NULLS FIRST, msgtext NULLS FIRST) AS position
+      FROM queued_orders)
+WHERE position BETWEEN 1001 AND 1100
+"""
+
+ALIGNED_KEY_TYPES_SQL = f"""
+SELECT {_t('clientid')} AS clientid, CAST(accountseq AS VARCHAR) AS account, {_t('currencyid')} AS currencyid
+FROM cash_accounts
+"""
+
+DEDUPED_TARGET_ACCOUNTS_SQL = f"""
+SELECT {_CASH_ACCOUNT_COLUMNS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY clientid, accountseq, currencyid
+    ORDER BY ledgerbal NULLS LAST, csettled NULLS LAST, cmanualhold NULLS LAST, cinactivebuy NULLS FIRST,
+             cinactivesell NULLS FIRST, ctodaybuy NULLS FIRST, ctodaysell NULLS FIRST, ctodayconfirmbuy NULLS FIRST,
+             ctodayconfirmsell NULLS FIRST, lastupdate NULLS FIRST) AS rn
+  FROM ({TRIMMED_CASH_ACCOUNTS_SQL}))
+WHERE rn = 1
+"""
+
+_DELTA = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+
+PARSED_ORDER_DELTAS_SQL = f"""
+SELECT mqdatetime, hostname, orderrefid,
+       CASE WHEN regexp_matches({_t('cashledgerdelta')}, {_DELTA})
+            THEN CAST({_t('cashledgerdelta')} AS DECIMAL(28,8)) END AS cash,
+       CASE WHEN regexp_matches({_t('instledgerdelta')}, {_DELTA})
+            THEN CAST({_t('instledgerdelta')} AS DECIMAL(28,8)) END AS qty,
+       cashledgerdelta IS NULL OR regexp_matches({_t('cashledgerdelta')}, {_DELTA}) AS cash_ok,
+       instledgerdelta IS NULL OR regexp_matches({_t('instledgerdelta')}, {_DELTA}) AS qty_ok
+FROM queued_orders
+"""
