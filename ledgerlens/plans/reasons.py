@@ -66,6 +66,16 @@ def order_deltas_parsed(orders: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_deltas(orders: DataFrame) -> DataFrame:
+    """Orders with a non-null delta text that cannot be read as a decimal, for the quarantine table."""
+    flags = orders.select(
+        "*",
+        (F.col("cashledgerdelta").isNull() | signed_decimal_text(trim_ascii("cashledgerdelta")).isNotNull()).alias("cash_ok"),
+        (F.col("instledgerdelta").isNull() | signed_decimal_text(trim_ascii("instledgerdelta")).isNotNull()).alias("qty_ok"),
+    )
+    return flags.where(~F.col("cash_ok") | ~F.col("qty_ok"))
+
+
 def cash_queue_totals(orders: DataFrame, codes: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     """Per client code: sum of absolute cash deltas of eligible orders whose sub-account contains it."""
     deltas = eligible_orders(orders, cutoff).select(

@@ -74,13 +74,17 @@ def export_position_report(sides: Sides, out_root: str, balance_type: str = "L",
     return path
 
 
+def daily_part(sides: Sides, domain: str, balance_type: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """One reconciliation in the layout of the daily table (cash rows carry ccy, positions instrument and market)."""
+    r = DOMAINS[domain](sides, balance_type, dates)
+    r = r.withColumn("domain", F.lit(domain)).withColumn("balancetype", F.lit(balance_type))
+    missing = [c for c in ("ccy", "instrument", "marketid") if c not in r.columns]
+    return r.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]).select(*DAILY_COLUMNS)
+
+
 def daily_reconciliation(sides: Sides, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """All six reconciliations of one as-at date in one table, tagged by domain and balance type."""
-    parts = []
-    for domain, fn in DOMAINS.items():
-        for bt in BALANCE_TYPES:
-            r = fn(sides, bt, dates).withColumn("domain", F.lit(domain)).withColumn("balancetype", F.lit(bt))
-            parts.append(r)
+    parts = [daily_part(sides, domain, bt, dates) for domain in DOMAINS for bt in BALANCE_TYPES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

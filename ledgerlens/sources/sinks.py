@@ -66,9 +66,14 @@ def write_report(df: DataFrame, path: str, header: Sequence[str], order: Sequenc
 
     The sort is a range-partitioned parallel sort, so the part files read in
     name order are in report order; an empty result still gets a header.
+    Rows within a section have no order of their own, so a hash of the row
+    breaks ties: the range partitioner can then split one large section
+    (usually the matched rows) over many tasks instead of one.
     """
     renamed = df.select(*[F.col(c).alias(h) for c, h in zip(df.columns, header)], *order)
-    out = renamed.orderBy(*order).drop(*[o for o in order if o not in header])
+    spread = F.xxhash64(*[F.col(f"`{h}`") for h in header]).alias("_spread")
+    out = renamed.select("*", spread).orderBy(*order, "_spread")
+    out = out.drop("_spread", *[o for o in order if o not in header])
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
