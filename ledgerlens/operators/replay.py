@@ -28,6 +28,7 @@ into one task, and every step is a built-in aggregate, window or join.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -271,10 +272,20 @@ def replay(log: DataFrame, spec: ReplaySpec) -> Replayed:
 def latest_versions(versions: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Each key's latest version (UPDATE after INSERT at equal times), optionally at or before ``as_of``.
 
-    An aggregate rather than a window, so a busy key is reduced map-side.
+    The latest (time, action) of each key is found first with a hash
+    aggregate on one long per row, which collapses a busy key map-side; the
+    chosen versions are then picked out with a join on (key, time, action),
+    which spreads even a very busy key's versions over many tasks.
     """
     v = versions if as_of is None else versions.where(F.col("logdatetime") <= as_of)
-    rank = F.when(F.col("logaction") == INSERT, 0).otherwise(1)
-    others = [c for c in v.columns if c != "logkey"]
-    best = v.groupBy("logkey").agg(F.max_by(F.struct(*others), F.struct(F.col("logdatetime"), rank)).alias("_v"))
-    return best.select("logkey", *[F.col(f"_v.{c}").alias(c) for c in others])
+    # Microseconds since a zone-free epoch, doubled, plus 1 for an UPDATE: one long orders (time, action).
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("logdatetime"))
+    order = micros * 2 + F.when(F.col("logaction") == INSERT, 0).otherwise(1)
+    latest = v.groupBy("logkey").agg(F.max(order).alias("_latest"))
+    chosen = latest.select(
+        "logkey",
+        F.timestamp_add("MICROSECOND", F.floor(F.col("_latest") / 2), epoch).alias("logdatetime"),
+        F.when(F.col("_latest") % 2 == 0, F.lit(INSERT)).otherwise(F.lit(UPDATE)).alias("logaction"),
+    )
+    return v.join(chosen, ["logkey", "logdatetime", "logaction"], "left_semi").select(*v.columns)

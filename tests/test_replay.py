@@ -193,3 +193,26 @@ def test_replay_equals_plain_rules_on_tables(logs, spec):
         got_r = Counter(tuple(r) for r in out.rejects.collect())
         assert got_r == Counter(want_r), (got_r - Counter(want_r), Counter(want_r) - got_r)
         assert got_v == Counter(want_v), (list(got_v - Counter(want_v))[:3], list(Counter(want_v) - got_v)[:3])
+
+
+def test_latest_and_as_of_equal_plain_rules_on_tables(logs):
+    moment = dt.datetime(2025, 6, 30)
+    for log, rows in logs:
+        versions = replay(log, INSTRUMENT).versions
+        want_v, _ = replay_reference(rows, "Instrument", INSTRUMENT.schema)
+        t_at = 2 + [f.name for f in INSTRUMENT.schema.fields].index("logdatetime")
+
+        def pick(rows_, upto=None):
+            best = {}
+            for r in rows_:
+                if upto is not None and r[t_at] > upto:
+                    continue
+                k = (r[t_at], r[1] == "UPDATE")
+                if r[0] not in best or k > best[r[0]][0]:
+                    best[r[0]] = (k, r)
+            return Counter(r for _, r in best.values())
+
+        import pyspark.sql.functions as F
+        assert Counter(tuple(r) for r in latest_versions(versions).collect()) == pick(want_v)
+        as_of = latest_versions(versions, F.lit(moment).cast("timestamp_ntz"))
+        assert Counter(tuple(r) for r in as_of.collect()) == pick(want_v, moment)
