@@ -229,3 +229,16 @@ SELECT mqdatetime, hostname, orderrefid,
        instledgerdelta IS NULL OR regexp_matches({_t('instledgerdelta')}, {_DELTA}) AS qty_ok
 FROM queued_orders
 """
+
+QUEUE_TOTALS_SQL = f"""
+SELECT subaccountid, COUNT(*) AS orders,
+       CAST(COALESCE(SUM(CASE WHEN regexp_matches({_t('cashledgerdelta')}, {_DELTA})
+                              THEN abs(CAST({_t('cashledgerdelta')} AS DECIMAL(28,8))) END), 0) AS DECIMAL(28,8))
+         AS cash_abs,
+       CAST(COALESCE(SUM(CASE WHEN regexp_matches({_t('instledgerdelta')}, {_DELTA})
+                              THEN abs(CAST({_t('instledgerdelta')} AS DECIMAL(28,8))) END), 0) AS DECIMAL(28,8))
+         AS qty_abs
+FROM queued_orders
+WHERE mqstatus IS NOT NULL AND mqstatus <> 'Fail' AND mqdatetime >= TIMESTAMP '{CUTOFF}'
+GROUP BY subaccountid
+"""

@@ -74,6 +74,7 @@ CASES = [
     (jobs.align_key_types, T.ALIGNED_KEY_TYPES_SQL),
     (jobs.dedupe_target_accounts, T.DEDUPED_TARGET_ACCOUNTS_SQL),
     (jobs.order_deltas_parsed, T.PARSED_ORDER_DELTAS_SQL),
+    (jobs.sql_issue_source, R.CASH_KNOWN_ISSUE_SQL),
 ]
 
 
