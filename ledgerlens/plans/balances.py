@@ -14,6 +14,7 @@ than individual movements.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,15 +109,25 @@ def _fan_out(per_client: DataFrame, accounts: DataFrame, grain: list[str]) -> Da
     return mapped.groupBy("clntcode", "accounts", *grain).agg(F.sum("balance").cast(DEC).alias("balance"))
 
 
+def _of_types(closing: DataFrame, balance_types: str | Sequence[str]) -> DataFrame:
+    types = [balance_types] if isinstance(balance_types, str) else list(balance_types)
+    return closing.where(F.col("balancetype").isin(types))
+
+
+def cash_source_totals_by_type(closing: DataFrame, accounts: DataFrame, balance_types: Sequence[str]) -> DataFrame:
+    """Source cash balances of several balance types in one pass, keyed by ``balancetype`` first."""
+    eligible = eligible_source_clients(_of_types(closing, balance_types))
+    per_client = eligible.groupBy("balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, ["balancetype", "ccy"])
+    return totals.select("balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance")
+
+
 def cash_source_totals(closing: DataFrame, accounts: DataFrame, balance_type: str) -> DataFrame:
     """Source cash balance per (client, target account, currency) for one balance type.
 
     Currencies are aliased after summing, so ``RMB`` and ``CNY`` stay two rows.
     """
-    eligible = eligible_source_clients(closing.where(F.col("balancetype") == balance_type))
-    per_client = eligible.groupBy("clntcode", "ccy").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, ["ccy"])
-    return totals.select("clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance")
+    return cash_source_totals_by_type(closing, accounts, [balance_type]).drop("balancetype")
 
 
 def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
@@ -131,6 +142,20 @@ def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
     return closing.join(broadcast_if_small(usable), "market", "inner").select(*closing.columns, "marketid", "boardid")
 
 
+def position_source_totals_by_type(
+    closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_types: Sequence[str]
+) -> DataFrame:
+    """Source positions of several balance types in one pass, keyed by ``balancetype`` first."""
+    eligible = eligible_source_clients(_of_types(closing, balance_types))
+    per_market = eligible.groupBy("balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
+    mapped = map_markets(per_market, markets)
+    per_client = mapped.groupBy("balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, ["balancetype", "marketid", "instrument"])
+    return totals.select(
+        "balancetype", "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance"
+    )
+
+
 def position_source_totals(
     closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_type: str
 ) -> DataFrame:
@@ -139,11 +164,4 @@ def position_source_totals(
     The instrument is trimmed only after grouping, so two groups can end up
     with one key; both rows stay.
     """
-    eligible = eligible_source_clients(closing.where(F.col("balancetype") == balance_type))
-    per_market = eligible.groupBy("clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
-    mapped = map_markets(per_market, markets)
-    per_client = mapped.groupBy("clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, ["marketid", "instrument"])
-    return totals.select(
-        "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance"
-    )
+    return position_source_totals_by_type(closing, accounts, markets, [balance_type]).drop("balancetype")

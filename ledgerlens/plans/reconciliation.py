@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reconcile import MISMATCH, ReconcileSpec, reconcile
@@ -75,78 +75,110 @@ def position_source_totals(sides: Sides, balance_type: str, dates: RunDates = DE
     )
 
 
+def _types(balance_types) -> list[str]:
+    return [balance_types] if isinstance(balance_types, str) else list(balance_types)
+
+
+def _explanation(types: list[str]) -> Column | None:
+    """Reason of a mismatch by balance type: L the ledger cascade, O the known issue, D none."""
+    reason = None
+    if "L" in types:
+        reason = F.when(F.col("balancetype") == "L", reasons.ledger_explanation())
+    if "O" in types:
+        settled = F.col("remark")
+        reason = F.when(F.col("balancetype") == "O", settled) if reason is None else reason.when(
+            F.col("balancetype") == "O", settled
+        )
+    return reason
+
+
+def _finish(out: DataFrame) -> DataFrame:
+    """Target-only rows take their balance type from the target side."""
+    return out.withColumn("balancetype", F.coalesce(F.col("balancetype"), F.col("ttl_balancetype"))).drop(
+        "ttl_balancetype"
+    )
+
+
 def reconcile_cash(
-    sides: Sides, balance_type: str, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
+    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
 ) -> DataFrame:
-    """Cash reconciliation with every evidence column kept (see ``CASH_COLUMNS`` for the report set)."""
-    _check(balance_type, dates)
-    measure = targets.CASH_MEASURES[balance_type]
-    source = cash_source_totals(sides, balance_type, dates)
-    target = targets.cash_target(sides.target.read("cash_accounts"), measure)
-    evidence, explain = [], None
-    if balance_type in ("L", "O"):
+    """Cash reconciliation of one or several balance types in one plan, every evidence column kept.
+
+    Movements and target rows are each read once whatever the number of
+    types: the types are part of the join key, and the target measures are
+    stacked.  See ``CASH_COLUMNS`` for the report set.
+    """
+    types = _types(balance_types)
+    for bt in types:
+        _check(bt, dates)
+    closing = balances.cash_closing_as_at(sides.source.read("cash_movements"), dates.as_at)
+    source = balances.cash_source_totals_by_type(closing, source_account_map(sides), types)
+    target = targets.cash_target_by_type(sides.target.read("cash_accounts"), types)
+    evidence = []
+    if "L" in types:
+        codes = source_account_map(sides).select(F.col("accountcode").alias("clntcode"))
+        totals = reasons.cash_queue_totals(sides.target.read("queued_orders"), codes, dates.cutoff)
+        evidence += [
+            reasons.inflight_evidence("ttl_", targets.CASH_INFLIGHT),
+            reasons.queue_evidence(totals, ["clntcode"]),
+        ]
+    if "L" in types or "O" in types:
         issue_rows = issues if issues is not None else sides.target.read("cash_issues")
         remarks = reasons.issue_remarks(issue_rows, ["clientid", "ccy"])
-        issue = reasons.issue_evidence(remarks, [("clntcode", "clientid"), ("ccy", "ccy")], F.abs(F.col("balance")))
-        explain = F.col("remark")
-        if balance_type == "L":
-            codes = source_account_map(sides).select(F.col("accountcode").alias("clntcode"))
-            totals = reasons.cash_queue_totals(sides.target.read("queued_orders"), codes, dates.cutoff)
-            evidence = [
-                reasons.inflight_evidence("ttl_", targets.CASH_INFLIGHT),
-                reasons.queue_evidence(totals, ["clntcode"]),
-            ]
-            explain = reasons.ledger_explanation()
-        evidence.append(issue)
+        evidence.append(
+            reasons.issue_evidence(remarks, [("clntcode", "clientid"), ("ccy", "ccy")], F.abs(F.col("balance")))
+        )
     spec = ReconcileSpec(
-        keys=[("clntcode", "clientid"), ("accounts", "_acct"), ("ccy", "currencyid")],
+        keys=[("balancetype", "balancetype"), ("clntcode", "clientid"), ("accounts", "_acct"), ("ccy", "currencyid")],
         amount="balance",
-        measure=measure,
+        measure="_measure",
         account="accounts",
-        drop_target=["_acct", measure],
+        drop_target=["_acct", "_measure"],
         evidence=evidence,
-        explain=explain,
+        explain=_explanation(types),
     )
-    return reconcile(source, target, spec)
+    return _finish(reconcile(source, target, spec))
 
 
 def reconcile_positions(
-    sides: Sides, balance_type: str, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
+    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
 ) -> DataFrame:
-    """Position reconciliation with every evidence column kept (see ``POSITION_COLUMNS``)."""
-    _check(balance_type, dates)
-    measure = targets.POSITION_MEASURES[balance_type]
-    source = position_source_totals(sides, balance_type, dates)
-    target = targets.position_target(sides.target.read("position_accounts"), measure)
-    evidence, explain = [], None
-    if balance_type in ("L", "O"):
+    """Position reconciliation of one or several balance types in one plan (see ``POSITION_COLUMNS``)."""
+    types = _types(balance_types)
+    for bt in types:
+        _check(bt, dates)
+    closing = balances.position_closing_as_at(sides.source.read("position_movements"), dates.as_at)
+    source = balances.position_source_totals_by_type(
+        closing, source_account_map(sides), sides.source.read("market_map"), types
+    )
+    target = targets.position_target_by_type(sides.target.read("position_accounts"), types)
+    evidence = []
+    if "L" in types:
+        codes = source_account_map(sides).select(F.col("accountcode").alias("clntcode"))
+        totals = reasons.position_queue_totals(sides.target.read("queued_orders"), codes, dates.cutoff)
+        evidence += [
+            reasons.inflight_evidence("ttl_", targets.POSITION_INFLIGHT),
+            reasons.queue_evidence(totals, ["clntcode", "instrument"]),
+        ]
+    if "L" in types or "O" in types:
         issue_rows = issues if issues is not None else sides.target.read("position_issues")
         remarks = reasons.issue_remarks(issue_rows, ["clientid", "ttlmarketid", "instrument"])
-        issue = reasons.issue_evidence(
+        evidence.append(reasons.issue_evidence(
             remarks,
             [("clntcode", "clientid"), ("marketid", "ttlmarketid"), ("instrument", "instrument")],
             F.col("balance"),
-        )
-        explain = F.col("remark")
-        if balance_type == "L":
-            codes = source_account_map(sides).select(F.col("accountcode").alias("clntcode"))
-            totals = reasons.position_queue_totals(sides.target.read("queued_orders"), codes, dates.cutoff)
-            evidence = [
-                reasons.inflight_evidence("ttl_", targets.POSITION_INFLIGHT),
-                reasons.queue_evidence(totals, ["clntcode", "instrument"]),
-            ]
-            explain = reasons.ledger_explanation()
-        evidence.append(issue)
+        ))
     spec = ReconcileSpec(
-        keys=[("clntcode", "clientid"), ("accounts", "_acct"), ("marketid", "marketid"), ("instrument", "instrumentid")],
+        keys=[("balancetype", "balancetype"), ("clntcode", "clientid"), ("accounts", "_acct"),
+              ("marketid", "marketid"), ("instrument", "instrumentid")],
         amount="balance",
-        measure=measure,
+        measure="_measure",
         account="accounts",
-        drop_target=["_acct", measure],
+        drop_target=["_acct", "_measure"],
         evidence=evidence,
-        explain=explain,
+        explain=_explanation(types),
     )
-    out = reconcile(source, target, spec)
+    out = _finish(reconcile(source, target, spec))
     return out.withColumnRenamed("ttl_tradingaccseq", "ttl_accountseq").withColumnRenamed(
         "ttl_instrumentid", "ttl_instrument"
     )

@@ -15,12 +15,15 @@ from ledgerlens.plans.reconciliation import (
     RunDates,
     cash_result,
     position_result,
+    reconcile_cash,
+    reconcile_positions,
 )
 from ledgerlens.schemas import CASH_REPORT_HEADER, POSITION_REPORT_HEADER
 from ledgerlens.sources import sinks
 from ledgerlens.sources.catalog import Sides
 
 DOMAINS = {"Cash": cash_result, "Instrument": position_result}
+RECONCILERS = {"Cash": reconcile_cash, "Instrument": reconcile_positions}
 SECTION_ORDER = {MISMATCH: 1, SOURCE_ONLY: 2, TARGET_ONLY: 3, MATCHED: 4}
 
 DAILY_COLUMNS = (
@@ -74,21 +77,29 @@ def export_position_report(sides: Sides, out_root: str, balance_type: str = "L",
     return path
 
 
-def daily_part(sides: Sides, domain: str, balance_type: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """One reconciliation in the layout of the daily table (cash rows carry ccy, positions instrument and market)."""
-    r = DOMAINS[domain](sides, balance_type, dates)
-    r = r.withColumn("domain", F.lit(domain)).withColumn("balancetype", F.lit(balance_type))
+def daily_rows(sides: Sides, domain: str, balance_types, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """Reconciliations of one domain in the layout of the daily table, all given balance types in one plan.
+
+    Cash rows carry ccy, position rows instrument and market.
+    """
+    r = RECONCILERS[domain](sides, balance_types, dates).withColumn("domain", F.lit(domain))
     missing = [c for c in ("ccy", "instrument", "marketid") if c not in r.columns]
     return r.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]).select(*DAILY_COLUMNS)
 
 
+def daily_part(sides: Sides, domain: str, balance_type: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """One reconciliation in the layout of the daily table."""
+    return daily_rows(sides, domain, [balance_type], dates)
+
+
 def daily_reconciliation(sides: Sides, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """All six reconciliations of one as-at date in one table, tagged by domain and balance type."""
-    parts = [daily_part(sides, domain, bt, dates) for domain in DOMAINS for bt in BALANCE_TYPES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*DAILY_COLUMNS)
+    """All six reconciliations of one as-at date in one table, tagged by domain and balance type.
+
+    Each domain is one plan over all three balance types, so every input
+    table is scanned once per domain rather than once per reconciliation.
+    """
+    cash, positions = (daily_rows(sides, d, BALANCE_TYPES, dates) for d in DOMAINS)
+    return cash.unionByName(positions)
 
 
 def run_daily_reconciliation(sides: Sides, out_path: str, dates: RunDates = DEFAULT_DATES) -> None:

@@ -53,3 +53,28 @@ def position_target(accounts: DataFrame, measure: str) -> DataFrame:
     """Trimmed target position rows with the columns a reconciliation reads."""
     cols = [*POSITION_TARGET_KEYS, measure, *POSITION_INFLIGHT]
     return trim_strings(accounts.select(*dict.fromkeys(cols))).withColumn("_acct", account_text("tradingaccseq"))
+
+
+def _stacked(accounts: DataFrame, keys: tuple[str, ...], measures: dict[str, str], inflight: tuple[str, ...],
+             balance_types, account_col: str) -> DataFrame:
+    """One trimmed row per target row and balance type, the type's measure in ``_measure``.
+
+    The measures are stacked with one ``explode`` over a single scan, so
+    reconciling several balance types reads the target table once.
+    """
+    types = [balance_types] if isinstance(balance_types, str) else list(balance_types)
+    stack = F.array(*[F.struct(F.lit(t).alias("balancetype"), F.col(measures[t]).alias("_measure")) for t in types])
+    base = trim_strings(accounts.select(*dict.fromkeys([*keys, *[measures[t] for t in types], *inflight])))
+    return base.select(
+        *keys, F.inline(stack), *inflight, account_text(account_col).alias("_acct")
+    )
+
+
+def cash_target_by_type(accounts: DataFrame, balance_types) -> DataFrame:
+    """Trimmed target cash rows, one per balance type, with the type's measure in ``_measure``."""
+    return _stacked(accounts, CASH_TARGET_KEYS, CASH_MEASURES, CASH_INFLIGHT, balance_types, "accountseq")
+
+
+def position_target_by_type(accounts: DataFrame, balance_types) -> DataFrame:
+    """Trimmed target position rows, one per balance type, with the type's measure in ``_measure``."""
+    return _stacked(accounts, POSITION_TARGET_KEYS, POSITION_MEASURES, POSITION_INFLIGHT, balance_types, "tradingaccseq")
