@@ -147,23 +147,23 @@ def typed_change_sets(cells: DataFrame, spec: ReplaySpec) -> DataFrame:
     """
     kinds = _kinds(spec.schema)
     typed = typed_cells(cells, spec.schema)
+    # The expressions are written as SQL text: one call per column keeps plan
+    # building fast however wide the version row is.
     picks, oks = [], []
     for f in spec.schema.fields:
-        first = F.when((F.col("column") == f.name) & F.col("aftervalue").isNotNull(), F.col("seqno"))
-        picks.append(F.min_by(F.col(f"_v{kinds.index(f.dataType)}"), first).alias(cell_column(f.name)))
+        first = f"CASE WHEN `column` = '{f.name}' AND aftervalue IS NOT NULL THEN seqno END"
+        picks.append(F.expr(f"min_by(_v{kinds.index(f.dataType)}, {first}) AS `{cell_column(f.name)}`"))
         if not isinstance(f.dataType, T.StringType):
-            oks.append(F.min_by(F.col("_ok"), first).alias(f"_ok_{f.name}"))
+            oks.append(F.expr(f"min_by(_ok, {first}) AS `_ok_{f.name}`"))
     sets = typed.groupBy(*CHANGE_SET).agg(
         F.min("seqno").alias("first_seqno"),
         F.min_by(F.struct("loghostname", "logusername"), F.col("seqno")).alias("_stamp"),
         *picks,
         *oks,
     )
-    bad = F.lit(False)
     ok_names = [f"_ok_{f.name}" for f in spec.schema.fields if not isinstance(f.dataType, T.StringType)]
-    for n in ok_names:
-        bad = bad | ~F.coalesce(F.col(n), F.lit(True))
-    return sets.withColumn("bad", bad).drop(*ok_names)
+    bad = " OR ".join(f"NOT coalesce(`{n}`, true)" for n in ok_names) or "false"
+    return sets.withColumn("bad", F.expr(bad)).drop(*ok_names)
 
 
 def _chunk_of(ts: Column, chunk: str) -> Column:
@@ -189,10 +189,11 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
     local = sets.withColumn("_ins", F.sum(is_ins.cast("int")).over(w_chunk)).withColumn(
         "_base_ok", F.last(F.when(is_ins, ~F.col("bad")), ignorenulls=True).over(w_chunk)
     )
-    w_epoch = Window.partitionBy("logkey", "_chunk", "_ins").orderBy(*order).rowsBetween(*upto)
+    rows_upto = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    w_epoch = f"PARTITION BY logkey, _chunk, _ins ORDER BY logdatetime, _rank {rows_upto}"
     local = local.select(
         *[c for c in local.columns if c not in carried],
-        *[F.last(F.when(~F.col("bad"), F.col(c)), ignorenulls=True).over(w_epoch).alias(c) for c in carried],
+        *[F.expr(f"last(CASE WHEN NOT bad THEN `{c}` END, true) OVER ({w_epoch}) AS `{c}`") for c in carried],
     )
     if spec.materialize:
         # Both the chunk summaries and the final join read the level-1 state;
@@ -201,11 +202,10 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
         local = local.checkpoint(eager=True)
 
     # Level 2: what each chunk inherits from the chunks before it.
-    ord_struct = F.struct(*order)
     summary = local.groupBy("logkey", "_chunk").agg(
         F.sum(is_ins.cast("int")).alias("_n_ins"),
         F.max_by(~F.col("bad"), F.when(is_ins, F.col("logdatetime"))).alias("_last_ins_ok"),
-        *[F.max_by(F.col(c), ord_struct).alias(c) for c in carried],
+        *[F.expr(f"max_by(`{c}`, struct(logdatetime, _rank)) AS `{c}`") for c in carried],
     )
     w_key = Window.partitionBy("logkey").orderBy("_chunk")
     before = w_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -214,14 +214,14 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
         .withColumn("_base_in", F.last("_last_ins_ok", ignorenulls=True).over(before))
         .withColumn("_cep", F.sum((F.col("_n_ins") > 0).cast("int")).over(w_key.rowsBetween(*upto)))
     )
-    w_cep = Window.partitionBy("logkey", "_cep").orderBy("_chunk").rowsBetween(*upto)
+    w_cep = f"PARTITION BY logkey, _cep ORDER BY _chunk {rows_upto}"
     summary = summary.select(
         "logkey", "_chunk", "_ins_before", "_base_in", "_cep",
-        *[F.last(F.col(c), ignorenulls=True).over(w_cep).alias(c) for c in carried],
+        *[F.expr(f"last(`{c}`, true) OVER ({w_cep}) AS `{c}`") for c in carried],
     )
     inherited = summary.select(
         "logkey", "_chunk", "_ins_before", "_base_in",
-        *[F.lag(F.col(c), 1).over(w_key).alias(f"_in_{c}") for c in carried],
+        *[F.expr(f"lag(`{c}`, 1) OVER (PARTITION BY logkey ORDER BY _chunk) AS `_in_{c}`") for c in carried],
     )
 
     # Join the inheritance back and settle each change set.
@@ -235,9 +235,7 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
         .when(is_upd & (epochs == 0), F.lit(ORPHAN_UPDATE))
         .when(is_upd & ~F.coalesce(base_ok, F.lit(False)), F.lit(FAILED_BASE))
     )
-    values = [
-        F.when(leading, F.coalesce(F.col(c), F.col(f"_in_{c}"))).otherwise(F.col(c)).alias(c) for c in carried
-    ]
+    values = [F.expr(f"CASE WHEN _ins = 0 THEN coalesce(`{c}`, `_in_{c}`) ELSE `{c}` END AS `{c}`") for c in carried]
     return both.select(*CHANGE_SET, "first_seqno", "_stamp", error.alias("error"), *values)
 
 
@@ -255,7 +253,8 @@ def replay(log: DataFrame, spec: ReplaySpec) -> Replayed:
         "logusername": F.col("_stamp.logusername"),
     }
     version_cols = [
-        (stamps[f.name] if f.name in stamps else F.col(f.name)).cast(f.dataType).alias(f.name)
+        stamps[f.name].cast(f.dataType).alias(f.name) if f.name in stamps
+        else F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`")
         for f in spec.schema.fields
     ]
     versions = settled.where(F.col("error").isNull()).select("logkey", "logaction", *version_cols)
