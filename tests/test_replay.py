@@ -216,3 +216,25 @@ def test_latest_and_as_of_equal_plain_rules_on_tables(logs):
         assert Counter(tuple(r) for r in latest_versions(versions).collect()) == pick(want_v)
         as_of = latest_versions(versions, F.lit(moment).cast("timestamp_ntz"))
         assert Counter(tuple(r) for r in as_of.collect()) == pick(want_v, moment)
+
+
+def test_typed_values_and_dates_equal_plain_rules(spark, data_dir):
+    from ledgerlens import jobs
+    from replay_reference import read_value
+
+    kinds = {f.name: f.dataType for f in INSTRUMENT.schema.fields}
+    for root in table_dirs(data_dir):
+        for r in jobs.typed_log_values(spark, root).collect():
+            want, ok = read_value(r.aftervalue, kinds[r.column])
+            assert r.ok == ok, r
+            assert r.coltype == kinds[r.column].simpleString()
+            if not ok:
+                assert r.value_text is None
+            elif isinstance(want, Decimal):
+                assert Decimal(r.value_text) == want, r
+            elif isinstance(want, dt.datetime):
+                assert dt.datetime.fromisoformat(r.value_text) == want, r
+            else:
+                assert r.value_text == str(want), r
+        for r in jobs.parse_mixed_dates(spark, root).collect():
+            assert r.parsed == parse_date(r.text), r
