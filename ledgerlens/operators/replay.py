@@ -96,9 +96,10 @@ def pivot_change_sets(cells: DataFrame, spec: ReplaySpec) -> DataFrame:
     host and user come from the change set's least-sequence row.
     """
     picks = [
-        F.min_by(
-            F.col("aftervalue"), F.when((F.col("column") == c) & F.col("aftervalue").isNotNull(), F.col("seqno"))
-        ).alias(cell_column(c))
+        F.expr(
+            f"min_by(aftervalue, CASE WHEN `column` = '{c}' AND aftervalue IS NOT NULL THEN seqno END)"
+            f" AS `{cell_column(c)}`"
+        )
         for c in spec.columns
     ]
     return cells.groupBy(*CHANGE_SET).agg(

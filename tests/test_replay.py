@@ -238,3 +238,31 @@ def test_typed_values_and_dates_equal_plain_rules(spark, data_dir):
                 assert r.value_text == str(want), r
         for r in jobs.parse_mixed_dates(spark, root).collect():
             assert r.parsed == parse_date(r.text), r
+
+
+def test_pivot_changes_take_each_columns_first_value(spark, data_dir):
+    from collections import defaultdict
+
+    from ledgerlens import jobs
+    from replay_reference import camel, trim
+
+    text_cols = [c for c in INSTRUMENT.columns if c not in ("date", "logdatetime", "loghostname", "logusername")]
+    for root in table_dirs(data_dir):
+        rows = spark.read.schema(CHANGE_LOG).parquet(f"{root}/change_log.parquet").collect()
+        sets = defaultdict(list)
+        for r in rows:
+            key = trim(r.tablekey1)
+            if r.logtable == "Instrument" and r.logaction in ("INSERT", "UPDATE") and key:
+                sets[(key, r.logaction, r.logdatetime)].append(r)
+        want = {}
+        for k, cells in sets.items():
+            cells.sort(key=lambda c: c.seqno)
+            values = {}
+            for c in cells:
+                name = camel(trim(c.logcolumn))
+                if name in text_cols and name not in values and c.aftervalue is not None:
+                    values[name] = trim(c.aftervalue)
+            want[k] = tuple(values.get(c) for c in text_cols)
+        got = {(r.logkey, r.logaction, r.logdatetime): tuple(r[c] for c in text_cols)
+               for r in jobs.pivot_changes(spark, root).collect()}
+        assert got == want
