@@ -23,17 +23,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROUTES = 64
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _digest(text: pa.Array) -> pa.Array:
     lower = pc.ascii_lower(text).cast(pa.binary())
     return pa.array([hashlib.sha256(t).digest() for t in lower.to_pylist()], pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _content(text: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd", compression_level=1)
     lower = pc.ascii_lower(text).cast(pa.binary())

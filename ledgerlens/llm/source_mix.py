@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.components import saved
 
@@ -28,7 +29,7 @@ SHARD_ROWS = 2000
 BLOCKS = 1 << 17  # blocks that a mix is made of
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Runs of characters other than ASCII white space; 0 for null."""
     return pa.array([len(t.split()) if t else 0 for t in text.cast(pa.binary()).to_pylist()], pa.int64())
@@ -94,7 +95,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
 
     # One row per source from here to the shards.
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")).groupBy(
-        F.lit(0)).applyInPandas(plan, "source string, source_size long, n long, target double, blocks long")
+        ).applyInPandas(plan, "source string, source_size long, n long, target double, blocks long")
     planned = sources.select(F.col("source").alias("of"), "source_size", "target", "blocks",
                              F.ceil(F.col("n") / SHARD_ROWS).alias("shards"))
     order = F.xxhash64(F.lit(seed), "doc_id")
