@@ -22,6 +22,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join on ``keys`` that stays spread out when one key holds a large share of ``left``.
+
+    Spark splits an overfull partition of a join only if both inputs were
+    shuffled for that join alone.  An aggregate on the same keys would lend it
+    its own shuffle; one more key, made of the others, prevents that.
+    """
+    own = F.xxhash64(*keys)
+    return left.withColumn("_own", own).join(right.withColumn("_own", own), ["_own", *keys], how).drop("_own")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; a component is named by its least node.
 
@@ -36,9 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state[0]:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = split_join(both, least, ["u"]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("v"))
-        small = large.join(least.withColumnRenamed("v", "m"), "u").where("v <> m").select(
+        small = split_join(large, least.withColumnRenamed("v", "m"), ["u"]).where("v <> m").select(
             F.col("v").alias("u"), F.col("m").alias("v")
         )
         now = saved(small.unionByName(least).distinct())

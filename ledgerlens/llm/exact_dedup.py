@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.components import split_join
+
 ROUTES = 64
 
 
@@ -64,7 +66,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.raise_error(F.lit("two different texts share a SHA-256 digest")).cast("long")
     )
     groups = texts.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), one.alias("group_size"))
-    return rows.select("doc_id", _digest("text").alias("digest")).join(groups, "digest").select(
+    return split_join(rows.select("doc_id", _digest("text").alias("digest")), groups, ["digest"]).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.components import saved
+from ledgerlens.llm.components import saved, split_join
 
 RUN = 2  # lines that must repeat together
 
@@ -81,7 +81,7 @@ def without_repeated_lines(docs: DataFrame, run: int = RUN, id_col: str = "doc_i
     )
     found = repeated_suffixes(lines, run)
     first = found.groupBy("rank").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"))
-    later = found.join(first, "rank").where("NOT struct(doc_id, version, place) <=> first")
+    later = split_join(found, first, ["rank"]).where("NOT struct(doc_id, version, place) <=> first")
     gone = later.select("doc_id", "version", F.explode(F.sequence(F.col("place"), F.col("place") + run - 1)).alias("place")).groupBy(
         F.col("doc_id").alias("of"), F.col("version").alias("v")).agg(F.array_sort(F.collect_set("place")).alias("removed"))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("v")), "left").select(

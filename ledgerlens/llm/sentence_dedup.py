@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.components import split_join
+
 RUN = 3          # sentences of one run
 MIN_WORDS = 10   # shorter runs repeat by chance
 MAX_WORDS = 16   # words after which a sentence is cut
@@ -97,7 +99,7 @@ def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", tex
     kind = rows.schema["doc_id"].dataType.simpleString()
     runs = rows.mapInArrow(lambda b: _runs(b, run), f"doc_id {kind}, version long, a long, b long, place int, again boolean")
     repeated = runs.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = runs.join(repeated.select("a", "b", "first"), ["a", "b"]).where("again OR NOT doc_id <=> first")
+    later = split_join(runs, repeated.select("a", "b", "first"), ["a", "b"]).where("again OR NOT doc_id <=> first")
     gone = later.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("v")).agg(F.collect_set("place").alias("places"))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("v")), "left").select(
         "doc_id", _without(run)("text", "places").alias("left")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import Forest, connected_components, saved
+from ledgerlens.llm.components import Forest, connected_components, saved, split_join
 
 BLOCK = 4096      # fingerprints of one variant that are compared together
 FEW = 8           # groups up to this size are compared side by side with others
@@ -129,7 +129,7 @@ def near_links(bits: DataFrame, max_bits: int = 4) -> DataFrame:
         "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")
     )
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
-    met = keyed.join(shared, "key").select("key", "bits", own.alias("own"), F.expr(
+    met = split_join(keyed, shared, ["key"]).select("key", "bits", own.alias("own"), F.expr(
         "explode(sequence(0, blocks - 1))").alias("other"))
     groups = met.select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "bits", "own")
     return groups.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b").mapInArrow(
