@@ -125,12 +125,13 @@ def near_links(bits: DataFrame, max_bits: int = 4) -> DataFrame:
     """Edges ``(src, dst)`` that connect all distinct values of ``bits`` linked at ``max_bits`` or fewer bits."""
     segments = max(2, max_bits // 2 + 1)
     keyed = bits.select(F.explode(_variants(F.col("bits"), segments)).alias("key"), "bits")
-    shared = keyed.groupBy("key").count().where("count > 1").select(
+    large = keyed.groupBy("key").count().where(F.col("count") > BLOCK).select(
         "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")
     )
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
-    met = split_join(keyed, shared, ["key"]).select("key", "bits", own.alias("own"), F.expr(
-        "explode(sequence(0, blocks - 1))").alias("other"))
+    met = split_join(keyed, large, ["key"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).select(
+        "key", "bits", own.alias("own"), F.expr("explode(sequence(0, blocks - 1))").alias("other")
+    )
     groups = met.select("key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "bits", "own")
     return groups.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b").mapInArrow(
         lambda batches: _links(batches, max_bits), "src long, dst long"
