@@ -160,8 +160,11 @@ def _linked(a: _Block, b: _Block, cosine: float) -> Iterator[tuple[np.ndarray, n
             for at in range(0, len(rows), 1024):
                 part = rows[at:at + 1024]
                 dots = a.single[a.bounds[level + 1][part]] @ b.single[b.bounds[level + 1][cols]].T
-                limit = reach + a.radius[level + 1][part][:, None] + b.radius[level + 1][cols][None, :]
-                p, q = np.nonzero(2 - 2 * dots <= (limit + SLACK) ** 2)
+                # One bound per row first, with the widest node of the other side; then the pair's own.
+                widest = reach + SLACK + a.radius[level + 1][part] + b.radius[level + 1][cols].max()
+                p, q = np.nonzero(dots >= (1 - widest**2 / 2).astype(np.float32)[:, None] - SLACK)
+                keep = _distance(dots[p, q]) <= reach + SLACK + a.radius[level + 1][part[p]] + b.radius[level + 1][cols[q]]
+                p, q = p[keep], q[keep]
                 if len(p):
                     stack.append((level + 1, part[p], cols[q]))
         si, ni, sj, nj = (v[~wide] for v in (si, ni, sj, nj))
