@@ -38,9 +38,11 @@ def _tokens(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
 
 
-def _lists(ids: list[list[int]]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    values = np.concatenate([np.array(x, np.int32) for x in ids]) if ids else np.array([], np.int32)
+def _lists(ids: Iterator[list[int]]) -> pa.Array:
+    """One Arrow list per item; each is packed before the next is made, as Python numbers take nine times the room."""
+    packed = [np.array(x, np.int32) for x in ids]
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in packed])]).astype(np.int32)
+    values = np.concatenate(packed) if packed else np.array([], np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 
 
@@ -106,7 +108,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks, pattern)
         for batch in texts:
-            yield _lists([encoding.encode_ordinary(t) for t in batch.to_pylist()])
+            yield _lists(encoding.encode_ordinary(t.as_py()) for t in batch)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     short = rows.where(F.length("text") <= chunk_chars).select("doc_id", encoded("text").alias("ids"))
