@@ -12,7 +12,15 @@ def held_out(id_col: str | Column) -> Column:
 
 
 def sample_ids(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
-    """``(id, label)`` of at most ``per_label`` rows per label, spread evenly by a hash of the id."""
-    return rows.select(id_col, label_col).where(f"`{id_col}` IS NOT NULL AND `{label_col}` IS NOT NULL").withColumn(
-        "_place", F.expr(f"row_number() OVER (PARTITION BY `{label_col}` ORDER BY xxhash64(`{id_col}`, 7), `{id_col}`)")
-    ).where(F.col("_place") <= per_label).drop("_place")
+    """``(id, label)`` of at most ``per_label`` rows per label, spread evenly by a hash of the id.
+
+    A label's rows are thinned out by its count first, so that only about as
+    many as are wanted ever meet in one task.
+    """
+    known = rows.select(id_col, label_col).where(f"`{id_col}` IS NOT NULL AND `{label_col}` IS NOT NULL")
+    place = f"xxhash64(`{id_col}`, 7)"
+    return known.join(known.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n")), label_col).where(
+        f"pmod({place}, 1000000) * _n < {int(1.2 * per_label) * 1_000_000}"
+    ).withColumn(
+        "_place", F.expr(f"row_number() OVER (PARTITION BY `{label_col}` ORDER BY {place}, `{id_col}`)")
+    ).where(F.col("_place") <= per_label).select(id_col, label_col)
