@@ -6,6 +6,8 @@ failures without an exception stopping the job (ANSI mode stays on).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,3 +155,13 @@ def day_of(ts: Column | str) -> Column:
     """The timestamp at 00:00 of its own date, without any zone conversion."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(col).cast(T.TimestampNTZType())
+
+
+def moment(value: dt.datetime | str) -> Column:
+    """A zone-free timestamp constant.
+
+    It travels as text: a Python ``datetime`` handed to Spark as it is would
+    be read in the time zone of the machine that builds the plan.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -223,6 +223,10 @@ def instrument_as_of(spark: SparkSession, root: str) -> DataFrame:
     return history.instrument_as_of(_cat(spark, root))
 
 
+def instrument_field_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.instrument_field_history(_cat(spark, root))
+
+
 def change_sets(spark: SparkSession, root: str) -> DataFrame:
     return history.change_sets(_cat(spark, root))
 
@@ -333,6 +337,10 @@ def count_rows(spark: SparkSession, root: str) -> DataFrame:
     return tables.count_rows(_cat(spark, root))
 
 
+def resent_order_messages(spark: SparkSession, root: str) -> DataFrame:
+    return tables.resent_order_messages(_cat(spark, root))
+
+
 def page_orders(spark: SparkSession, root: str) -> DataFrame:
     return tables.page_orders(_cat(spark, root))
 

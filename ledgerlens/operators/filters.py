@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.values import moment
+
 _COMPARE = {
     "=": lambda c, v: c == v,
     "<>": lambda c, v: c != v,
@@ -22,13 +24,17 @@ _COMPARE = {
 }
 
 
+def _constant(value) -> Column:
+    return moment(value) if isinstance(value, dt.datetime) else F.lit(value)
+
+
 def compare(column: str, op: str, value) -> Column:
     """``column <op> value``; a null value is an error, not an empty result."""
     if value is None:
         raise ValueError(f"value for {column} {op} must not be null")
     if op not in _COMPARE:
         raise ValueError(f"unknown comparison {op!r}")
-    return _COMPARE[op](F.col(column), F.lit(value))
+    return _COMPARE[op](F.col(column), _constant(value))
 
 
 def any_of(groups: Sequence[Sequence[Column]]) -> Column:
@@ -45,8 +51,8 @@ def any_of(groups: Sequence[Sequence[Column]]) -> Column:
 
 
 def keep(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows where ``condition`` is true; unknown counts as false."""
-    return df.where(F.coalesce(condition, F.lit(False)))
+    """Rows where ``condition`` is true, not those where it is unknown; the scan sees the condition as it is."""
+    return df.where(condition)
 
 
 def like(column: str, pattern: str, negate: bool = False) -> Column:
@@ -62,13 +68,13 @@ def like_insensitive(column: str, pattern: str) -> Column:
 
 def in_list(column: str, values: Sequence, negate: bool = False) -> Column:
     """Membership; with ``negate`` a null in ``values`` makes the test unknown for every row."""
-    c = F.col(column).isin(list(values))
+    c = F.col(column).isin([_constant(v) for v in values])
     return ~c if negate else c
 
 
 def between(column: str, low, high, negate: bool = False) -> Column:
     """Inclusive range; with ``negate``, non-null values outside it."""
-    c = F.col(column).between(F.lit(low), F.lit(high))
+    c = F.col(column).between(_constant(low), _constant(high))
     return ~c if negate else c
 
 

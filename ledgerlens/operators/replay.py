@@ -28,7 +28,6 @@ into one task, and every step is a built-in aggregate, window or join.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import lower_camel_case, trim_strings
-from ledgerlens.functions.values import day_of, read_as
+from ledgerlens.functions.values import day_of, moment, read_as
 from ledgerlens.schemas import STAMP_COLUMNS
 from ledgerlens.session import checkpoint_root
 
@@ -279,7 +278,7 @@ def latest_versions(versions: DataFrame, as_of: Column | None = None) -> DataFra
     """
     v = versions if as_of is None else versions.where(F.col("logdatetime") <= as_of)
     # Microseconds since a zone-free epoch, doubled, plus 1 for an UPDATE: one long orders (time, action).
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = moment("1970-01-01")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("logdatetime"))
     order = micros * 2 + F.when(F.col("logaction") == INSERT, 0).otherwise(1)
     latest = v.groupBy("logkey").agg(F.max(order).alias("_latest"))

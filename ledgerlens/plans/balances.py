@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import alias_currency, trim_ascii, trim_strings
-from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.schemas import DEC
 
 CASH_GRAIN = ("clntcode", "accttype", "market", "ccy", "balancetype")
@@ -133,13 +132,12 @@ def cash_source_totals(closing: DataFrame, accounts: DataFrame, balance_type: st
 def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
     """Translate source market codes to target markets; rows with no usable mapping drop out.
 
-    The join is exact and untrimmed.  The market table is broadcast only when a
-    row count shows it is small; otherwise it is an ordinary shuffled join.
+    The join is exact and untrimmed; Spark broadcasts the market table if its size in bytes allows.
     """
     usable = markets.where(F.col("ttlmarketid").isNotNull() & (F.col("ttlmarketid") != "")).select(
         "market", F.col("ttlmarketid").alias("marketid"), F.col("ttlboardid").alias("boardid")
     )
-    return closing.join(broadcast_if_small(usable), "market", "inner").select(*closing.columns, "marketid", "boardid")
+    return closing.join(usable, "market", "inner").select(*closing.columns, "marketid", "boardid")
 
 
 def position_source_totals_by_type(

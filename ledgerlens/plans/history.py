@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.text import lower_camel_case, trim_ascii, trim_strings
-from ledgerlens.functions.values import day_of, parse_mixed_date, read_as
+from ledgerlens.functions.text import lower_camel_case, trim_ascii
+from ledgerlens.functions.values import day_of, moment as constant, parse_mixed_date, read_as
 from ledgerlens.operators.replay import (
     Replayed,
     ReplaySpec,
@@ -25,7 +25,6 @@ from ledgerlens.operators.replay import (
     replay,
     typed_cells,
 )
-from ledgerlens.operators.sizing import broadcast_if_small
 from ledgerlens.schemas import INSTRUMENT_EXT_VERSION, INSTRUMENT_VERSION, STAMP_COLUMNS
 from ledgerlens.sources.catalog import Catalog
 
@@ -79,10 +78,38 @@ def latest_instrument_versions(catalog: Catalog, full: bool = False) -> DataFram
 
 def instrument_as_of(catalog: Catalog, moment: dt.datetime = DEFAULT_MOMENT, full: bool = False) -> DataFrame:
     """Each instrument's latest version at or before ``moment``; keys first inserted later are absent."""
-    latest = latest_versions(instrument_versions(catalog), F.lit(moment).cast("timestamp_ntz"))
+    latest = latest_versions(instrument_versions(catalog), constant(moment))
     return latest if full else latest.select("logkey", "logaction", "logdatetime")
 
 
+def instrument_field_history(catalog: Catalog) -> DataFrame:
+    """Per instrument and version column, each value with the time it took effect and the time it was replaced.
+
+    Versions are turned into one row per column before they are put in order,
+    so a busy instrument's history is spread over as many groups as it has
+    columns.
+    """
+    fields = [f for f in INSTRUMENT_VERSION.fields if f.name not in STAMP_COLUMNS]
+    texts = {
+        f.name: F.substring(F.col(f.name).cast("string"), 1, 19) if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))
+        else F.col(f.name).cast("string")
+        for f in fields
+    }
+    cells = F.array(*[F.struct(F.lit(n.lower()).alias("column"), t.alias("value")) for n, t in texts.items()])
+    # An update made at the time of an insert is the later version of the two.
+    at_once = instrument_versions(catalog).groupBy("logkey", "logdatetime").agg(F.max_by(cells, "logaction").alias("cells"))
+    in_order = Window.partitionBy("logkey", "column").orderBy("logdatetime")
+    changes = (
+        at_once.select("logkey", "logdatetime", F.inline("cells"))
+        .withColumn("before", F.lag("value").over(in_order))
+        .where("NOT value <=> before")
+        .withColumn("valid_to", F.lead("logdatetime").over(in_order))
+    )
+    return changes.where("value IS NOT NULL").select(
+        "logkey", "column", "value", F.col("logdatetime").alias("valid_from"), "valid_to"
+    )
+
+
 def change_sets(catalog: Catalog) -> DataFrame:
     """Every change set of the log (all tables and actions), with cell counts and sequence range."""
     log = catalog.read("change_log").withColumn("logkey", trim_ascii("tablekey1")).where(F.col("logkey") != "")
@@ -194,7 +221,7 @@ def hot_instrument_changes(catalog: Catalog, top: int = 100) -> DataFrame:
     kept = pairs.where(F.col("cells") >= cut)
     levels = kept.select("cells").distinct()
     ranked = levels.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("cells"))).cast("int"))
-    return kept.join(broadcast_if_small(ranked, top), "cells").select("logkey", "column", "cells", "last_change", "rank")
+    return kept.join(F.broadcast(ranked), "cells").select("logkey", "column", "cells", "last_change", "rank")
 
 
 def version_table_validation(versions: DataFrame, max_length: int = MAX_STRING_LENGTH) -> DataFrame:
@@ -227,7 +254,3 @@ def version_table_validation(versions: DataFrame, max_length: int = MAX_STRING_L
 def validated_instrument_versions(catalog: Catalog) -> DataFrame:
     checked = version_table_validation(instrument_versions(catalog))
     return checked.select("logkey", "logdatetime", "logaction", "valid", "problems")
-
-
-def trimmed_log(catalog: Catalog) -> DataFrame:
-    return trim_strings(catalog.read("change_log"))

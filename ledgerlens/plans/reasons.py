@@ -22,17 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import trim_ascii
-from ledgerlens.functions.values import signed_decimal_text
+from ledgerlens.functions.values import moment, signed_decimal_text
 from ledgerlens.operators.contains_join import contains_totals
 from ledgerlens.schemas import DEC
 
 TIMEGAP, MQ_TIMEGAP = "Timegap", "MQTimegap"
 
 
-def _as_ts(value: dt.datetime | str) -> Column:
-    return F.lit(value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
-
-
 def inflight_total(amounts: Sequence[str]) -> Column:
     """Sum of the absolute in-flight amounts; null if any of them is null."""
     total = None
@@ -50,7 +46,7 @@ def timegap_flag(balance: Column, measure: Column, inflight: Column) -> Column:
 def eligible_orders(orders: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     """Orders that count toward queue gaps: status present and not exactly ``Fail``, at or after the cut-off."""
     return orders.where(
-        F.col("mqstatus").isNotNull() & (F.col("mqstatus") != "Fail") & (F.col("mqdatetime") >= _as_ts(cutoff))
+        F.col("mqstatus").isNotNull() & (F.col("mqstatus") != "Fail") & (F.col("mqdatetime") >= moment(cutoff))
     )
 
 

@@ -282,7 +282,3 @@ def sql_issue_source(
 def position_issues_from_sql(spark: SparkSession, sides: Sides, sql: str) -> DataFrame:
     """Known position issues from the caller's SQL over the target tables."""
     return issues_from_sql(spark, sides.target, sql, POSITION_ISSUES, ("position_accounts", "position_issues"))
-
-
-def ensure_decimal(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    return df.select(*[F.col(c).cast(DEC).alias(c) if c in cols else F.col(c) for c in df.columns])

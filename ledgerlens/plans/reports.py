@@ -109,8 +109,8 @@ def run_daily_reconciliation(sides: Sides, out_path: str, dates: RunDates = DEFA
     them together, so a run stopped part-way and restarted leaves exactly
     the rows of one clean run.
     """
-    df = daily_reconciliation(sides, dates).withColumn("asat_date", F.lit(dates.as_at))
-    sinks.replace_partitions(df, out_path, ["asat_date", "domain", "balancetype"])
+    owned = {"asat_date": str(dates.as_at)}
+    sinks.replace_owned(daily_reconciliation(sides, dates), out_path, owned, ["domain", "balancetype"])
 
 
 def _gap() -> F.Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import alias_currency, encode_account_type, lower_camel_case, trim_ascii, trim_strings
 from ledgerlens.functions.text import upper_camel_case
 from ledgerlens.operators import edits, filters
-from ledgerlens.plans.reasons import eligible_orders
 from ledgerlens.sources.catalog import Catalog
 
 CUTOFF = dt.datetime(2025, 12, 20)
@@ -107,9 +106,7 @@ def distinct_rows(catalog: Catalog, table: str = "client_account_types") -> Data
 def count_rows(catalog: Catalog, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Row counts of the target tables and the log, with and without each one's usual filter."""
     orders = catalog.read("queued_orders")
-    eligible = (
-        F.col("mqstatus").isNotNull() & (F.col("mqstatus") != "Fail") & (F.col("mqdatetime") >= F.lit(cutoff))
-    )
+    eligible = F.col("mqstatus").isNotNull() & (F.col("mqstatus") != "Fail") & filters.compare("mqdatetime", ">=", cutoff)
     parts = [
         filters.count_rows(catalog.read("cash_accounts"), F.col("ledgerbal") != 0).withColumn("table_name", F.lit("cash_accounts")),
         filters.count_rows(orders, eligible).withColumn("table_name", F.lit("queued_orders")),
@@ -123,6 +120,16 @@ def count_rows(catalog: Catalog, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     return out.select("table_name", "rows", "filtered")
 
 
+def resent_order_messages(catalog: Catalog) -> DataFrame:
+    """Messages (time, host and order reference) stored more than once, and their extra rows, per host and day."""
+    rows = catalog.read("queued_orders").groupBy(
+        "mqdatetime", trim_ascii("hostname").alias("hostname"), trim_ascii("orderrefid").alias("orderrefid")
+    ).count().where("count > 1")
+    return rows.groupBy("hostname", F.to_date("mqdatetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("count") - 1).alias("resends")
+    )
+
+
 def page_orders(catalog: Catalog, skip: int = 1000, take: int = 100) -> DataFrame:
     """One page of queued orders ordered by time, host, order reference, then every other column."""
     orders = catalog.read("queued_orders")
@@ -131,10 +138,6 @@ def page_orders(catalog: Catalog, skip: int = 1000, take: int = 100) -> DataFram
     return filters.page(orders, order, skip, take)
 
 
-def eligible_queued_orders(catalog: Catalog, cutoff: dt.datetime = CUTOFF) -> DataFrame:
-    return eligible_orders(catalog.read("queued_orders"), cutoff)
-
-
 # Bulk edits with a condition (no input rows to build).
 
 def update_where(catalog: Catalog) -> DataFrame:

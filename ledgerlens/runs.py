@@ -37,8 +37,8 @@ def store_reconciliation(
     A rerun replaces only that partition, so the six reconciliations of a day
     can be run (and rerun) one by one into the same table.
     """
-    df = reports.daily_part(sides, domain, balance_type, dates).withColumn("asat_date", F.lit(dates.as_at))
-    sinks.replace_partitions(df, out_path, ["asat_date", "domain", "balancetype"])
+    owned = {"asat_date": str(dates.as_at), "domain": domain, "balancetype": balance_type}
+    sinks.replace_owned(reports.daily_part(sides, domain, balance_type, dates), out_path, owned)
 
 
 def store_history(catalog: Catalog, table: str, versions_path: str, rejects_path: str) -> bool:
@@ -48,7 +48,7 @@ def store_history(catalog: Catalog, table: str, versions_path: str, rejects_path
     """
     out = history.replay_table(catalog, table)
     sinks.full_refresh(out.versions, versions_path)
-    return sinks.write_when_any(out.rejects, rejects_path, ["logtable", "phase"])
+    return sinks.write_when_any(out.rejects, rejects_path, {"logtable": table}, ["phase"])
 
 
 def store_checked_versions(catalog: Catalog, versions_path: str, rejects_path: str) -> None:

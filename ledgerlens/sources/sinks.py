@@ -1,7 +1,7 @@
 """Where results are written, and how reruns and stops are made safe.
 
-* partitioned results replace only their own partitions (dynamic overwrite),
-  so rerunning one as-at date leaves other dates alone;
+* partitioned results replace everything their run owns, such as one as-at
+  date, and leave the rest alone;
 * full refreshes overwrite the whole table;
 * appends add files without rewriting existing ones;
 * a merge writes a new snapshot and switches one pointer file, so readers see
@@ -33,6 +33,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def replace_owned(df: DataFrame, path: str, owned: dict[str, str], partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as everything a partitioned table holds for ``owned``, such as ``{"asat_date": "2025-12-31"}``.
+
+    All older partitions below it are replaced, also those for which the new
+    result has no rows.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in owned.items())])
+    writer = df.drop(*owned).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it contains."""
     (
@@ -53,12 +70,12 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_when_any(df: DataFrame, path: str, partition_by: Sequence[str]) -> bool:
-    """Write ``df`` partitioned by ``partition_by`` only if it has rows; returns whether it wrote."""
-    if df.isEmpty():
-        return False
-    replace_partitions(df, path, partition_by)
-    return True
+def write_when_any(df: DataFrame, path: str, owned: dict[str, str], partition_by: Sequence[str]) -> bool:
+    """``replace_owned`` if ``df`` has rows or replaces older ones; returns whether it has rows."""
+    some = not df.isEmpty()
+    if some or path_exists(df.sparkSession, "/".join([path.rstrip("/"), *(f"{k}={v}" for k, v in owned.items())])):
+        replace_owned(df, path, owned, partition_by)
+    return some
 
 
 def write_report(df: DataFrame, path: str, header: Sequence[str], order: Sequence[str]) -> None:

@@ -10,7 +10,6 @@ complete result, which makes a replayed batch harmless.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +18,18 @@ from ledgerlens.functions.text import trim_ascii
 from ledgerlens.functions.values import signed_decimal_text
 from ledgerlens.plans.reasons import eligible_orders
 from ledgerlens.schemas import DEC, QUEUED_ORDERS
-from ledgerlens.sources.sinks import path_exists
+from ledgerlens.sources.sinks import is_folder, path_exists
 
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 20)
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``root`` (``<name>.parquet`` or files inside that folder)."""
-    path = os.path.join(root, f"{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
