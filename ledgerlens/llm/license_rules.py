@@ -30,8 +30,8 @@ LICENSES = [
     ("gpl-2.0", r"(?:gnu )?general public license (?:version |v)?2(?: 0)?", "general public"),
     ("gpl-3.0", r"(?:gnu )?general public license (?:version |v)?3(?: 0)?", "general public"),
     ("gpl", r"gnu general public", "gnu general"),
-    ("gpl-2.0", r"gpl(?:v2| v2| 2| 2 0)", "gpl"),
-    ("gpl-3.0", r"gpl(?:v3| v3| 3| 3 0)", "gpl"),
+    ("gpl-2.0", r"(?:gnu )?gpl(?:v2| v2| 2 0| 2)", "gpl"),
+    ("gpl-3.0", r"(?:gnu )?gpl(?:v3| v3| 3 0| 3)", "gpl"),
     ("gpl", r"(?:gnu )?gpl", "gpl"),
     ("gfdl", r"gnu free documentation", "free documentation"),
     ("apache-1.1", r"apache (?:software )?(?:license )?(?:version )?1 1", "apache"),
@@ -50,6 +50,8 @@ LICENSES = [
     ("mpl-1.1", r"mozilla public (?:license )?(?:version )?1 1", "mozilla public"),
     ("mpl-2.0", r"mozilla public (?:license )?(?:version )?2(?: 0)?", "mozilla public"),
     ("mpl", r"mozilla public", "mozilla public"),
+    ("mpl-2.0", r"mpl 2(?: 0)?", "mpl"),
+    ("mpl", r"mpl", "mpl"),
     ("epl-1.0", r"eclipse public (?:license )?(?:version |v)?1(?: 0)?", "eclipse public"),
     ("epl-2.0", r"eclipse public (?:license )?(?:version |v)?2(?: 0)?", "eclipse public"),
     ("epl", r"eclipse public", "eclipse public"),
