@@ -17,6 +17,7 @@ of its links, never the links themselves.
 from __future__ import annotations
 
 import io
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -157,16 +158,16 @@ def _linked(a: _Block, b: _Block, cosine: float) -> Iterator[tuple[np.ndarray, n
         wide = ni * nj > BLOCK
         for k in np.flatnonzero(wide):  # many children on both sides: one matrix product
             rows, cols = np.arange(si[k], si[k] + ni[k]), np.arange(sj[k], sj[k] + nj[k])
-            for at in range(0, len(rows), 1024):
-                part = rows[at:at + 1024]
-                dots = a.single[a.bounds[level + 1][part]] @ b.single[b.bounds[level + 1][cols]].T
-                # One bound per row first, with the widest node of the other side; then the pair's own.
-                widest = reach + SLACK + a.radius[level + 1][part] + b.radius[level + 1][cols].max()
-                p, q = np.nonzero(dots >= (1 - widest**2 / 2).astype(np.float32)[:, None] - SLACK)
-                keep = _distance(dots[p, q]) <= reach + SLACK + a.radius[level + 1][part[p]] + b.radius[level + 1][cols[q]]
-                p, q = p[keep], q[keep]
-                if len(p):
-                    stack.append((level + 1, part[p], cols[q]))
+            # Nodes of like width are taken together, so that one bound per row fits them all.
+            width = np.searchsorted(sorted(RADII), b.radius[level + 1][cols])
+            for at, w in itertools.product(range(0, len(rows), 1024), np.unique(width)):
+                part, like = rows[at:at + 1024], cols[width == w]
+                dots = a.single[a.bounds[level + 1][part]] @ b.single[b.bounds[level + 1][like]].T
+                limit = reach + SLACK + a.radius[level + 1][part] + b.radius[level + 1][like].max()
+                p, q = np.nonzero(dots >= (1 - limit**2 / 2 - SLACK).astype(np.float32)[:, None])
+                keep = _distance(dots[p, q]) <= reach + SLACK + a.radius[level + 1][part[p]] + b.radius[level + 1][like[q]]
+                if keep.any():
+                    stack.append((level + 1, part[p[keep]], like[q[keep]]))
         si, ni, sj, nj = (v[~wide] for v in (si, ni, sj, nj))
         ends = np.cumsum(ni * nj)
         for first, until in _pieces(ends):
