@@ -14,7 +14,9 @@ Decoding joins the bytes of the ids.
 
 from __future__ import annotations
 
+import array
 import base64
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +42,11 @@ def _tokens(ranks: bytes) -> dict[bytes, int]:
 
 def _lists(ids: Iterator[list[int]]) -> pa.Array:
     """One Arrow list per item; each is packed before the next is made, as Python numbers take nine times the room."""
-    packed = [np.array(x, np.int32) for x in ids]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in packed])]).astype(np.int32)
-    values = np.concatenate(packed) if packed else np.array([], np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
+    values, offsets = array.array("i"), [0]
+    for x in ids:
+        values.extend(x)
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32), pa.int32()))
 
 
 def meeting_point(before: str, after: str, pattern: str = SPLIT_PATTERN) -> int | None:
@@ -137,14 +140,16 @@ def decode(ids: Column, ranks: bytes) -> Column:
     return decoded(ids)
 
 
-def id_bytes(ids: Column) -> Column:
-    """Id arrays as little-endian unsigned 32-bit integers."""
+def id_digest(ids: Column) -> Column:
+    """SHA-256, in lower-case hex, of id arrays written as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def packed(batch: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else np.array(x, "<u4").tobytes() for x in _rows(batch)], pa.binary())
+    @F.arrow_udf("string")
+    def digest(batch: pa.Array) -> pa.Array:
+        return pa.array([
+            hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() if x.is_valid else None for x in batch
+        ], pa.string())
 
-    return packed(ids)
+    return digest(ids)
 
 
 def _rows(batch: pa.Array) -> Iterator[list[int] | None]:

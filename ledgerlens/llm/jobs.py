@@ -55,7 +55,7 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     ranks = token_ranks()
     return byte_bpe.encode(documents(spark, tables), ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        byte_bpe.id_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -28,12 +29,12 @@ def test_tokens_are_those_of_the_library_and_decode_to_the_text(spark, chunk):
     ranks = jobs.token_ranks()
     encoding = byte_bpe._encoding(ranks, byte_bpe.SPLIT_PATTERN)
     ids = byte_bpe.encode(_docs(spark, texts), ranks, chunk_chars=chunk)
-    got = ids.select("doc_id", "ids", byte_bpe.decode(ids["ids"], ranks).alias("data"), byte_bpe.id_bytes(ids["ids"]).alias("raw")).collect()
+    got = ids.select("doc_id", "ids", byte_bpe.decode(ids["ids"], ranks).alias("data"), byte_bpe.id_digest(ids["ids"]).alias("digest")).collect()
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
     for r in got:
         text = texts[r.doc_id] or ""
         assert r.ids == encoding.encode_ordinary(text)
-        assert bytes(r.data) == text.encode() and np.frombuffer(bytes(r.raw), "<u4").tolist() == r.ids
+        assert bytes(r.data) == text.encode() and r.digest == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
 
 
 def test_highest_quotients_one_seat_at_a_time():
