@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
+ROWS = 500    # texts whose ids are held together
 AROUND = 512  # characters on either side of a cut in which the runs must meet
 
 
@@ -107,14 +108,17 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     an empty table gives an empty result, and other columns are ignored.
     """
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks, pattern)
-        for batch in texts:
-            yield _lists(encoding.encode_ordinary(t.as_py()) for t in batch)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = _lists(encoding.encode_ordinary(t.as_py()) for t in part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    short = rows.where(F.length("text") <= chunk_chars).select("doc_id", encoded("text").alias("ids"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    short = rows.where(F.length("text") <= chunk_chars).mapInArrow(encoded, f"doc_id {kind}, ids array<int>")
     # The row's own id travels as text beside a number that tells repeated ids apart.
     long = rows.where(F.length("text") > chunk_chars).select(
         F.struct("doc_id", F.monotonically_increasing_id().alias("n")).alias("key"), "text"
@@ -124,7 +128,6 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         lambda b: _pieces(b, ranks, pattern), "row string, k long, ids array<int>, text string"
     )
     whole = pieces.groupBy("row").applyInPandas(lambda p: _joined(p, ranks, pattern), "row string, ids array<int>")
-    kind = rows.schema["doc_id"].dataType.simpleString()
     return short.unionByName(whole.select(F.from_json("row", f"doc_id {kind}")["doc_id"].alias("doc_id"), "ids"))
 
 
