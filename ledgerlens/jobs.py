@@ -19,6 +19,12 @@ from ledgerlens.session import state_path
 from ledgerlens.sources.catalog import ParquetCatalog, Sides, two_database_read as read_two_sides
 from ledgerlens.streaming import instrument_state, queue_totals
 
+COUNTED_TWICE_SQL = """
+SELECT trim(clientid) AS clientid, marketid AS ttlmarketid, instrumentid AS instrument,
+       2 * tsettled AS issueamt, 'counted twice' AS rem
+FROM position_accounts
+"""
+
 
 def _sides(spark: SparkSession, root: str) -> Sides:
     return Sides.one_folder(spark, root)
@@ -62,6 +68,11 @@ def daily_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_reconciliation(_sides(spark, root))
 
 
+def reconcile_merged(spark: SparkSession, root: str) -> DataFrame:
+    """All six reconciliations with every movement counted once per account."""
+    return reports.merged_reconciliation(_sides(spark, root))
+
+
 def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.reconciliation_summary(reports.daily_reconciliation(_sides(spark, root)))
 
@@ -174,6 +185,11 @@ def sql_issue_source(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.sql_issue_source(spark, _sides(spark, root))
 
 
+def reconcile_with_issue_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Settled mismatches; positions that the target counted twice are explained, cash has no issue list."""
+    return reconciliation.explained_by_sql(spark, _sides(spark, root), cash_sql="", position_sql=COUNTED_TWICE_SQL)
+
+
 def two_database_read(spark: SparkSession, root: str) -> DataFrame:
     """Source and target tables read through their own catalogs in one job (here both in ``root``)."""
     return read_two_sides(_sides(spark, root))

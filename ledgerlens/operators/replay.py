@@ -174,9 +174,9 @@ def _chunk_of(ts: Column, chunk: str) -> Column:
     raise ValueError(f"chunk must be 'day' or 'hour', got {chunk!r}")
 
 
-def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
+def _scan(sets: DataFrame, spec: ReplaySpec, scratch: str | None) -> DataFrame:
     """Epochs, base status and carried values for every change set (two-level scan)."""
-    carried = [c for c in spec.columns if c not in STAMP_COLUMNS]
+    carried = [c for c in spec.columns if c not in STAMP_COLUMNS and c in sets.columns]
     is_ins = F.col("logaction") == INSERT
     sets = sets.withColumn("_rank", F.when(is_ins, 0).otherwise(1)).withColumn(
         "_chunk", _chunk_of(F.col("logdatetime"), spec.chunk)
@@ -195,7 +195,10 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
         *[c for c in local.columns if c not in carried],
         *[F.expr(f"last(CASE WHEN NOT bad THEN `{c}` END, true) OVER ({w_epoch}) AS `{c}`") for c in carried],
     )
-    if spec.materialize:
+    if scratch:
+        local.write.parquet(scratch)
+        local = local.sparkSession.read.schema(local.schema).parquet(scratch)
+    elif spec.materialize:
         # Both the chunk summaries and the final join read the level-1 state;
         # a reliable checkpoint computes it once and cuts the lineage.
         checkpoint_root(local.sparkSession)
@@ -239,13 +242,30 @@ def _scan(sets: DataFrame, spec: ReplaySpec) -> DataFrame:
     return both.select(*CHANGE_SET, "first_seqno", "_stamp", error.alias("error"), *values)
 
 
-def replay(log: DataFrame, spec: ReplaySpec) -> Replayed:
-    """Rebuild versions of ``spec.table`` from ``log``; see the module docstring for the rules."""
-    cells = log_cells(
-        log.where((F.col("logtable") == spec.table) & F.col("logaction").isin(INSERT, UPDATE)), spec.key
+def _change_sets(log: DataFrame, spec: ReplaySpec) -> DataFrame:
+    wanted = log.where((F.col("logtable") == spec.table) & F.col("logaction").isin(INSERT, UPDATE))
+    return typed_change_sets(log_cells(wanted, spec.key), spec)
+
+
+def _rejects(settled: DataFrame, spec: ReplaySpec) -> DataFrame:
+    return settled.where(F.col("error").isNotNull()).select(
+        F.lit(spec.table).alias("logtable"), F.col("logaction").alias("phase"), "logkey", "logdatetime", "error"
     )
-    sets = typed_change_sets(cells, spec)
-    settled = _scan(sets, spec)
+
+
+def rejected_change_sets(log: DataFrame, spec: ReplaySpec) -> DataFrame:
+    """Only the rejects of a replay; no column values are carried or stored."""
+    sets = _change_sets(log, spec).select(*CHANGE_SET, "first_seqno", "_stamp", "bad")
+    return _rejects(_scan(sets, spec, None), spec)
+
+
+def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None) -> Replayed:
+    """Rebuild versions of ``spec.table`` from ``log``; see the module docstring for the rules.
+
+    ``scratch`` names a new folder for the per-chunk state, in place of a
+    checkpoint; the caller may remove it once the results are stored.
+    """
+    settled = _scan(_change_sets(log, spec), spec, scratch)
     stamps = {
         "date": day_of(F.col("logdatetime")),
         "logdatetime": F.col("logdatetime"),
@@ -258,14 +278,7 @@ def replay(log: DataFrame, spec: ReplaySpec) -> Replayed:
         for f in spec.schema.fields
     ]
     versions = settled.where(F.col("error").isNull()).select("logkey", "logaction", *version_cols)
-    rejects = settled.where(F.col("error").isNotNull()).select(
-        F.lit(spec.table).alias("logtable"),
-        F.col("logaction").alias("phase"),
-        "logkey",
-        "logdatetime",
-        "error",
-    )
-    return Replayed(versions=versions, rejects=rejects, change_sets=settled)
+    return Replayed(versions=versions, rejects=_rejects(settled, spec), change_sets=settled)
 
 
 def latest_versions(versions: DataFrame, as_of: Column | None = None) -> DataFrame:

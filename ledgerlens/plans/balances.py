@@ -113,9 +113,21 @@ def _of_types(closing: DataFrame, balance_types: str | Sequence[str]) -> DataFra
     return closing.where(F.col("balancetype").isin(types))
 
 
-def cash_source_totals_by_type(closing: DataFrame, accounts: DataFrame, balance_types: Sequence[str]) -> DataFrame:
-    """Source cash balances of several balance types in one pass, keyed by ``balancetype`` first."""
+def cash_source_totals_by_type(
+    closing: DataFrame, accounts: DataFrame, balance_types: Sequence[str], dedupe_accounts: bool = False,
+    alias_before_sum: bool = False,
+) -> DataFrame:
+    """Source cash balances of several balance types in one pass, keyed by ``balancetype`` first.
+
+    ``dedupe_accounts`` counts a client's equal account numbers once, so its
+    total is not multiplied; ``alias_before_sum`` merges a legacy currency with
+    the ISO code it stands for.
+    """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
+    if dedupe_accounts:
+        accounts = accounts.distinct()
+    if alias_before_sum:
+        eligible = eligible.withColumn("ccy", alias_currency("ccy"))
     per_client = eligible.groupBy("balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
     totals = _fan_out(per_client, accounts, ["balancetype", "ccy"])
     return totals.select("balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance")
@@ -141,10 +153,19 @@ def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def position_source_totals_by_type(
-    closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_types: Sequence[str]
+    closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_types: Sequence[str],
+    dedupe_accounts: bool = False, trim_before_sum: bool = False,
 ) -> DataFrame:
-    """Source positions of several balance types in one pass, keyed by ``balancetype`` first."""
+    """Source positions of several balance types in one pass, keyed by ``balancetype`` first.
+
+    ``dedupe_accounts`` is that of the cash totals; ``trim_before_sum`` merges
+    instrument codes that differ only by blanks around them.
+    """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
+    if dedupe_accounts:
+        accounts = accounts.distinct()
+    if trim_before_sum:
+        eligible = eligible.withColumn("instrument", trim_ascii("instrument"))
     per_market = eligible.groupBy("balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
     mapped = map_markets(per_market, markets)
     per_client = mapped.groupBy("balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))

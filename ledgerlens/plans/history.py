@@ -22,6 +22,7 @@ from ledgerlens.operators.replay import (
     latest_versions,
     log_cells,
     pivot_change_sets,
+    rejected_change_sets,
     replay,
     typed_cells,
 )
@@ -43,8 +44,8 @@ def spec_for(table: str) -> ReplaySpec:
     return REPLAYED_TABLES[table]
 
 
-def replay_table(catalog: Catalog, table: str) -> Replayed:
-    return replay(catalog.read("change_log"), spec_for(table))
+def replay_table(catalog: Catalog, table: str, scratch: str | None = None) -> Replayed:
+    return replay(catalog.read("change_log"), spec_for(table), scratch)
 
 
 def instrument_history(catalog: Catalog) -> DataFrame:
@@ -66,7 +67,7 @@ def instrument_ext_history(catalog: Catalog) -> DataFrame:
 def history_rejects(catalog: Catalog) -> DataFrame:
     """Rejected change sets of both replayed tables, with the reason."""
     log = catalog.read("change_log")
-    parts = [replay(log, s).rejects for s in REPLAYED_TABLES.values()]
+    parts = [rejected_change_sets(log, s) for s in REPLAYED_TABLES.values()]
     return parts[0].unionByName(parts[1])
 
 
@@ -209,19 +210,20 @@ def approx_changed_keys_per_day(catalog: Catalog, rsd: float = 0.01) -> DataFram
 def hot_instrument_changes(catalog: Catalog, top: int = 100) -> DataFrame:
     """The ``top`` (key, column) pairs of the instrument log with most cells, ties at the cut included.
 
-    The cut is the ``top``-th largest count, found with a bounded top-k; every
-    pair at or above it is kept, and its dense rank comes from the at most
-    ``top`` distinct counts above the cut.
+    A bounded top-k gives the ``top`` largest counts as one array: the last is
+    the cut, and a pair's dense rank is the place of its count among them.  The top-k
+    also orders by the last change, so that it needs the same columns as the
+    result and Spark aggregates the log once for both.
     """
     cells = usable_log_cells(catalog).where(F.col("logtable") == "Instrument")
     pairs = cells.groupBy("logkey", "column").agg(
         F.count(F.lit(1)).alias("cells"), F.max("logdatetime").alias("last_change")
     )
-    cut = pairs.orderBy(F.desc("cells")).limit(top).select(F.min("cells")).scalar()
-    kept = pairs.where(F.col("cells") >= cut)
-    levels = kept.select("cells").distinct()
-    ranked = levels.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("cells"))).cast("int"))
-    return kept.join(F.broadcast(ranked), "cells").select("logkey", "column", "cells", "last_change", "rank")
+    largest = pairs.orderBy(F.desc("cells"), F.desc("last_change")).limit(top).agg(F.collect_set("cells")).scalar()
+    return pairs.where(F.col("cells") >= F.array_min(largest)).select(
+        "logkey", "column", "cells", "last_change",
+        F.array_position(F.sort_array(largest, asc=False), F.col("cells")).cast("int").alias("rank"),
+    )
 
 
 def version_table_validation(versions: DataFrame, max_length: int = MAX_STRING_LENGTH) -> DataFrame:

@@ -51,11 +51,24 @@ def _check(balance_type: str, dates: RunDates) -> None:
         raise ValueError("ledger reconciliation needs the order cut-off")
 
 
-def issues_from_sql(spark: SparkSession, target: Catalog, sql: str, schema, tables: tuple[str, ...]) -> DataFrame:
-    """Run the caller's SQL over the target tables (registered as views) and bind it to ``schema``."""
-    for name in tables:
-        target.read(name).createOrReplaceTempView(name)
-    return spark.sql(sql).to(schema)
+def issues_from_sql(spark: SparkSession, target: Catalog, sql: str | None, schema, tables: tuple[str, ...]) -> DataFrame:
+    """Known issues listed by the caller's SQL over the target tables, bound to ``schema``; none for a null or blank text.
+
+    The tables are views only while the text is resolved; the caller's own
+    views of these names are put back.
+    """
+    if not (sql or "").strip():
+        return spark.createDataFrame([], schema)
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name in tables:
+            target.read(name).createOrReplaceTempView(name)
+        return spark.sql(sql).to(schema)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, view in own.items():
+            view.createOrReplaceTempView(name)
 
 
 def source_account_map(sides: Sides) -> DataFrame:
@@ -100,7 +113,8 @@ def _finish(out: DataFrame) -> DataFrame:
 
 
 def reconcile_cash(
-    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
+    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None,
+    dedupe_accounts: bool = False, alias_before_sum: bool = False,
 ) -> DataFrame:
     """Cash reconciliation of one or several balance types in one plan, every evidence column kept.
 
@@ -112,7 +126,7 @@ def reconcile_cash(
     for bt in types:
         _check(bt, dates)
     closing = balances.cash_closing_as_at(sides.source.read("cash_movements"), dates.as_at)
-    source = balances.cash_source_totals_by_type(closing, source_account_map(sides), types)
+    source = balances.cash_source_totals_by_type(closing, source_account_map(sides), types, dedupe_accounts, alias_before_sum)
     target = targets.cash_target_by_type(sides.target.read("cash_accounts"), types)
     evidence = []
     if "L" in types:
@@ -141,7 +155,8 @@ def reconcile_cash(
 
 
 def reconcile_positions(
-    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None
+    sides: Sides, balance_types, dates: RunDates = DEFAULT_DATES, issues: DataFrame | None = None,
+    dedupe_accounts: bool = False, trim_before_sum: bool = False,
 ) -> DataFrame:
     """Position reconciliation of one or several balance types in one plan (see ``POSITION_COLUMNS``)."""
     types = _types(balance_types)
@@ -149,7 +164,7 @@ def reconcile_positions(
         _check(bt, dates)
     closing = balances.position_closing_as_at(sides.source.read("position_movements"), dates.as_at)
     source = balances.position_source_totals_by_type(
-        closing, source_account_map(sides), sides.source.read("market_map"), types
+        closing, source_account_map(sides), sides.source.read("market_map"), types, dedupe_accounts, trim_before_sum
     )
     target = targets.position_target_by_type(sides.target.read("position_accounts"), types)
     evidence = []
@@ -279,6 +294,25 @@ def sql_issue_source(
     return cash_known_issue(sides, dates, issues)
 
 
-def position_issues_from_sql(spark: SparkSession, sides: Sides, sql: str) -> DataFrame:
-    """Known position issues from the caller's SQL over the target tables."""
-    return issues_from_sql(spark, sides.target, sql, POSITION_ISSUES, ("position_accounts", "position_issues"))
+def explained_by_sql(
+    spark: SparkSession, sides: Sides, cash_sql: str | None, position_sql: str | None, balance_type: str = "O",
+    dates: RunDates = DEFAULT_DATES,
+) -> DataFrame:
+    """Mismatches of both domains, explained by issues that the caller lists with one SQL text per domain.
+
+    The cash text sees ``cash_accounts`` and must return (clientid, ccy,
+    issueamt, rem); the position text sees ``position_accounts`` and must return
+    (clientid, ttlmarketid, instrument, issueamt, rem).  A null or blank text
+    lists no issue: the rows stay, without a remark.
+    """
+    cash = issues_from_sql(spark, sides.target, cash_sql, CASH_ISSUES, ("cash_accounts",))
+    positions = issues_from_sql(spark, sides.target, position_sql, POSITION_ISSUES, ("position_accounts",))
+    none = F.lit(None).cast("string")
+    parts = [
+        reconcile_cash(sides, balance_type, dates, cash).withColumns(
+            {"domain": F.lit("Cash"), "instrument": none, "marketid": none}),
+        reconcile_positions(sides, balance_type, dates, positions).withColumns({"domain": F.lit("Instrument"), "ccy": none}),
+    ]
+    cash, positions = (p.where(F.col("status") == MISMATCH).select(
+        "domain", "clntcode", "accounts", "ccy", "instrument", "marketid", "balance", "ttl_balance", "reason") for p in parts)
+    return cash.unionByName(positions)

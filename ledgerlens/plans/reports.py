@@ -31,6 +31,11 @@ DAILY_COLUMNS = (
     "ttl_clientid", "ttl_accountseq", "ttl_balance", "status", "reason",
 )
 
+MERGED_COLUMNS = (
+    "domain", "balancetype", "clntcode", "accounts", "ccy", "instrument", "marketid", "balance", "ttl_clientid",
+    "ttl_accountseq", "ttl_currencyid", "ttl_instrument", "ttl_marketid", "ttl_balance", "status", "reason",
+)
+
 
 def section_rank() -> F.Column:
     """Report section of a status: mismatches, source only, target only, matched."""
@@ -102,6 +107,20 @@ def daily_reconciliation(sides: Sides, dates: RunDates = DEFAULT_DATES) -> DataF
     return cash.unionByName(positions)
 
 
+def merged_reconciliation(sides: Sides, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """The daily reconciliations without false breaks: one source balance per client, account and currency or instrument.
+
+    Equal account numbers of a client count once, and currencies and
+    instruments are cleaned before they are summed.
+    """
+    cash = reconcile_cash(sides, BALANCE_TYPES, dates, dedupe_accounts=True, alias_before_sum=True)
+    positions = reconcile_positions(sides, BALANCE_TYPES, dates, dedupe_accounts=True, trim_before_sum=True)
+    none = F.lit(None).cast("string")
+    cash = cash.withColumns({"domain": F.lit("Cash")} | dict.fromkeys(("instrument", "marketid", "ttl_instrument", "ttl_marketid"), none))
+    positions = positions.withColumns({"domain": F.lit("Instrument"), "ccy": none, "ttl_currencyid": none})
+    return cash.select(*MERGED_COLUMNS).unionByName(positions.select(*MERGED_COLUMNS))
+
+
 def run_daily_reconciliation(sides: Sides, out_path: str, dates: RunDates = DEFAULT_DATES) -> None:
     """Store the daily run partitioned by as-at date, domain and balance type.
 

@@ -18,12 +18,15 @@ partition behind, and rerunning the same inputs gives the same stored table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.values import moment as constant
 from ledgerlens.operators import edits
+from ledgerlens.operators.replay import latest_versions
 from ledgerlens.plans import history, reasons, reports
 from ledgerlens.plans.reconciliation import DEFAULT_DATES, RunDates
 from ledgerlens.sources import sinks
@@ -46,9 +49,18 @@ def store_history(catalog: Catalog, table: str, versions_path: str, rejects_path
 
     Returns whether any change set was rejected.
     """
-    out = history.replay_table(catalog, table)
-    sinks.full_refresh(out.versions, versions_path)
-    return sinks.write_when_any(out.rejects, rejects_path, {"logtable": table}, ["phase"])
+    with sinks.scratch_folder(catalog.read("change_log").sparkSession) as scratch:
+        out = history.replay_table(catalog, table, scratch)
+        sinks.full_refresh(out.versions, versions_path)
+        return sinks.write_when_any(out.rejects, rejects_path, {"logtable": table}, ["phase"])
+
+
+def store_latest(versions: DataFrame, path: str, moment: dt.datetime | None = None) -> None:
+    """Replace the table of current rows: each key's whole latest version in ``versions``, a stored version table.
+
+    With ``moment``, the rows as they were then.
+    """
+    sinks.full_refresh(latest_versions(versions, None if moment is None else constant(moment)), path)
 
 
 def store_checked_versions(catalog: Catalog, versions_path: str, rejects_path: str) -> None:

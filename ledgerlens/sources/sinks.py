@@ -16,11 +16,14 @@ partition behind and a rerun produces the same output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import state_path
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,6 +36,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder name in the session's shared checkpoint folder; what was written there is removed at the end."""
+    path = state_path(spark, f"scratch-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        fs, p, _ = _hadoop_fs(spark, path)
+        fs.delete(p, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it names."""
     fs, p, _ = _hadoop_fs(spark, path)
