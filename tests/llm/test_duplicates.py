@@ -158,3 +158,12 @@ def test_repeated_lines_against_all_windows(spark, run):
             seen.add(window)
         want[i] = (len(lines), sorted(gone), None if t is None else "\n".join(x for k, x in enumerate(lines) if k not in gone))
     assert {r.doc_id: (r.n_lines, r.removed, r.text) for r in got} == want
+
+
+def test_a_long_line_goes_without_its_neighbours(spark):
+    notice = "All rights reserved by the owners of this site"
+    dense = "本网站的全部内容未经书面许可不得转载"
+    rows = [(1, f"one\n{notice}\ntwo\n{dense}\n---", 0, ""), (2, f"three\n{notice}\nfour\n{dense}\nfive", 0, ""),
+            (3, f"{notice}\ntwo\n" + "- " * 40, 0, ""), (4, "- " * 40 + "\none", 0, "")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "three\nfour\nfive", 3: "- " * 40, 4: rows[3][1]}
