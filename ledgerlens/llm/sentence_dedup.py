@@ -2,9 +2,10 @@
 
 A text is split into sentences: at line ends, after closing punctuation and,
 so that one endless sentence does not hide a passage, after ``MAX_WORDS``
-words.  Every run of ``run`` consecutive sentences is hashed and the hashes
-are joined over all documents.  The first place of a run, by document id and
-position, stays; sentences covered by the same run anywhere else go.
+words.  Runs of ``run`` consecutive sentences, or of more where these are too
+short to tell a passage from chance, are hashed and the hashes are joined over
+all documents.  The first place of a run, by document id and position, stays;
+sentences covered by the same run anywhere else go.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.components import split_join
 
-RUN = 3          # sentences of one run
-MIN_WORDS = 10   # shorter runs repeat by chance
+RUN = 3          # sentences of one run, at least
+MIN_WORDS = 10   # runs with fewer words repeat by chance,
+MIN_BYTES = 60   # unless they have so many bytes, as in text without spaces
 MAX_WORDS = 16   # words after which a sentence is cut
 
 
@@ -42,49 +45,59 @@ def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[first], ends[last], last - first + 1
 
 
+def runs_of(words: np.ndarray, sizes: np.ndarray, run: int) -> np.ndarray:
+    """The shortest runs that count, one from every sentence on and one up to every sentence, as ``first << 32 | end``.
+
+    Together they cover every sentence of any stretch that is long enough.
+    """
+    at = np.arange(len(words) + 1)
+    sums = [(np.concatenate([[0], np.cumsum(x)]), least) for x, least in ((words, MIN_WORDS), (sizes, MIN_BYTES))]
+    ends = np.maximum(np.minimum(*(np.searchsorted(s, s + least) for s, least in sums)), at + run)
+    firsts = np.minimum(np.maximum(*(np.searchsorted(s, s - least, "right") - 1 for s, least in sums)), at - run)
+    return np.unique(np.concatenate([(at << 32 | ends)[ends < len(at)], (firsts << 32 | at)[firsts >= 0]]))
+
+
 def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes, position and whether the document had the same run before, for every run of every text."""
+    """Two hashes, place and whether the document had the same run before, for every run of every text."""
     for batch in batches:
         of, places, hashes, again = [], [], [], []
         for k, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
             start, end, words = sentences(text or b"")
-            total = np.convolve(words, np.ones(run, np.int64), "valid") if len(words) >= run else words[:0]
-            one = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())] if len(total) else []
+            found = runs_of(words, end - start, run)
+            one = b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())]) if len(found) else b""
             seen = set()
-            for p in np.flatnonzero(total >= MIN_WORDS).tolist():
-                h = xxhash.xxh3_128_digest(b"".join(one[p:p + run]))
-                of.append(k)
-                places.append(p)
+            for p, q in zip((found >> 32).tolist(), (found & 0xFFFFFFFF).tolist()):
+                h = xxhash.xxh3_128_digest(one[16 * p:16 * q])
                 hashes.append(h)
                 again.append(h in seen)
                 seen.add(h)
+            of.append(np.full(len(found), k))
+            places.append(found)
         h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
-        rows = pa.array(of, pa.int64())
+        rows = pa.array(np.concatenate([*of, np.zeros(0, np.int64)]), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(h[:, 0]), pa.array(h[:, 1]),
-             pa.array(places, pa.int32()), pa.array(again, pa.bool_())],
+             pa.array(np.concatenate([*places, np.zeros(0, np.int64)]), pa.int64()), pa.array(again, pa.bool_())],
             ["doc_id", "version", "a", "b", "place", "again"],
         )
 
 
-def _without(run: int):
-    @F.arrow_udf("struct<text:string,n_sentences:long,removed:long>")
-    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for text, gone in zip(texts.cast(pa.binary()).to_pylist(), places):
-            start, end, _ = sentences(text or b"")
-            drop = np.zeros(len(start), bool)
-            if gone.is_valid:
-                for k in range(run):
-                    drop[gone.values.to_numpy() + k] = True
-                # A sentence goes with the white space that follows it.
-                edge = np.append(start, len(text))
-                edge[0] = 0
-                text = b"".join(text[a:b] for a, b, d in zip(edge.tolist(), edge[1:].tolist(), drop) if not d)
-            out.append({"text": None if text is None else text.decode(), "n_sentences": len(start), "removed": int(drop.sum())})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_sentences", pa.int64()), ("removed", pa.int64())]))
-
-    return without
+@F.arrow_udf(T.StructType().add("text", "string").add("n_sentences", "long").add("removed", "long"))
+def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
+    out = []
+    for text, gone in zip(texts.cast(pa.binary()).to_pylist(), places):
+        start, end, _ = sentences(text or b"")
+        drop = np.zeros(len(start), bool)
+        if gone.is_valid:
+            found = gone.values.to_numpy()
+            edges = np.bincount(found >> 32, minlength=len(start) + 1) - np.bincount(found & 0xFFFFFFFF, minlength=len(start) + 1)
+            drop = np.cumsum(edges)[:-1] > 0
+            # A sentence goes with the white space that follows it.
+            edge = np.append(start, len(text))
+            edge[0] = 0
+            text = b"".join(text[a:b] for a, b, d in zip(edge.tolist(), edge[1:].tolist(), drop) if not d)
+        out.append({"text": None if text is None else text.decode(), "n_sentences": len(start), "removed": int(drop.sum())})
+    return pa.array(out, pa.struct([("text", pa.string()), ("n_sentences", pa.int64()), ("removed", pa.int64())]))
 
 
 def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,11 +110,11 @@ def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    runs = rows.mapInArrow(lambda b: _runs(b, run), f"doc_id {kind}, version long, a long, b long, place int, again boolean")
+    runs = rows.mapInArrow(lambda b: _runs(b, run), f"doc_id {kind}, version long, a long, b long, place long, again boolean")
     repeated = runs.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = split_join(runs, repeated.select("a", "b", "first"), ["a", "b"]).where("again OR NOT doc_id <=> first")
     gone = later.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("v")).agg(F.collect_set("place").alias("places"))
     return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("v")), "left").select(
-        "doc_id", _without(run)("text", "places").alias("left")
+        "doc_id", _without("text", "places").alias("left")
     ).select("doc_id", F.col("left.n_sentences").alias("n_sentences"), F.col("left.removed").alias("n_removed"),
              F.col("left.text").alias("text"))

@@ -136,6 +136,15 @@ def test_repeated_passages_go_from_all_but_the_first_place(spark):
     assert sentence_dedup.without_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_passages_of_very_short_sentences(spark):
+    """Made-up texts of sentences and lines that have one word each."""
+    shouts = " ".join(f"{a}{b}!!" for a in "ABCDEFG" for b in "abcde")
+    dense = "\n".join(["今天天气很好我们去公园", "明天可能会下雨所以在家", "后天他们要坐火车去北京", "大家都觉得这样安排很好"])
+    rows = [(1, f"Start.\n{shouts}", 0, ""), (2, f"Other start.\n{shouts}", 0, ""), (3, f"Start.\n{dense}", 0, ""), (4, f"Other start.\n{dense}", 0, "")]
+    got = {r.doc_id: r.text for r in sentence_dedup.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "Other start.\n", 3: rows[2][1], 4: "Other start.\n"}
+
+
 def test_one_long_sentence_is_a_passage_too(spark):
     words = " ".join(f"word{i}" for i in range(60))
     rows = [(1, f"Start.\n{words}.", 0, ""), (2, f"Other start.\n{words}.", 0, "")]
