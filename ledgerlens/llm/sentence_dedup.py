@@ -1,10 +1,15 @@
 """Passages that repeat across or within documents, removed by sliding runs of sentences.
 
-A text is split into sentences: at line ends, after closing punctuation and,
-so that one endless sentence does not hide a passage, after ``MAX_WORDS``
-words.  Runs of ``run`` consecutive sentences, or of more where these are too
-short to tell a passage from chance, are hashed and the hashes are joined over
-all documents.  The first place of a run, by document id and position, stays;
+A text is split into sentences: at line ends and after closing punctuation.
+Sentences of more than ``WINDOW`` words are cut further, before the word with the
+least hash of every ``WINDOW`` neighbouring words.  The words around a cut
+decide it, so a passage is cut alike wherever it starts, no piece is longer than
+``WINDOW`` words, and any 50 words hold three whole pieces.  Characters of
+scripts without spaces count as words here.
+
+Runs of ``run`` consecutive sentences, or of more where these are too short to
+tell a passage from chance, are hashed and the hashes are joined over all
+documents.  The first place of a run, by document id and position, stays;
 sentences covered by the same run anywhere else go.
 """
 
@@ -24,7 +29,18 @@ from ledgerlens.llm.components import split_join
 RUN = 3          # sentences of one run, at least
 MIN_WORDS = 10   # runs with fewer words repeat by chance,
 MIN_BYTES = 60   # unless they have so many bytes, as in text without spaces
-MAX_WORDS = 16   # words after which a sentence is cut
+WINDOW = 8       # neighbouring words of which one begins a new piece
+
+# A number per byte, none for white space; a word's hash is the sum over its bytes.
+BYTE_HASHES = np.array([0 if b == 32 or 9 <= b <= 13 else xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint64)
+CLOSING = (0xE38082, 0xEFBC81, 0xEFBC9F)  # full-width . ! ?
+
+
+def _dense(x: np.ndarray) -> np.ndarray:
+    """Places of characters that are written without spaces: kana, Chinese characters, Thai and Lao consonants."""
+    after = np.append(x[1:], 0), np.append(x[2:], (0, 0))[:len(x)]
+    thai = (x == 0xE0) & ((after[0] == 0xB8) | (after[0] == 0xBA)) & (after[1] <= 0xAE)
+    return np.flatnonzero((x >= 0xE3) & (x <= 0xE9) | thai)
 
 
 def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,15 +50,30 @@ def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(black[1:] & ~black[:-1]), np.flatnonzero(black[:-1] & ~black[1:])
     if not len(starts):
         return starts, ends, starts
+    spaced = np.ones(len(starts), np.int64)
+    if not text.isascii() and len(dense := _dense(x)):
+        words, starts = starts, np.union1d(starts, dense)
+        ends = np.minimum(ends[np.searchsorted(words, starts, "right") - 1], np.append(starts[1:], len(x)))
+        spaced = np.isin(starts, words).astype(np.int64)
     lines = np.searchsorted(np.flatnonzero(x == 10), starts)
     closes = np.isin(x[ends - 1], (33, 46, 63))  # ! . ?
+    if not text.isascii():
+        wide = x.astype(np.int64)
+        closes |= np.isin(wide[ends - 3] << 16 | wide[ends - 2] << 8 | wide[ends - 1], CLOSING) & (ends >= 3)
     closes[:-1] |= lines[1:] != lines[:-1]
     closes[-1] = True
-    first = np.concatenate([[0], np.flatnonzero(closes)[:-1] + 1])
-    place = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
-    last = np.flatnonzero(closes | (place % MAX_WORDS == MAX_WORDS - 1))
+    if len(starts) > WINDOW:
+        of = np.cumsum(closes) - closes
+        least = np.add.reduceat(BYTE_HASHES.take(x), starts) << 32 | np.arange(len(starts), dtype=np.uint64)
+        for step in (1, 2, 4):  # the least of 2, 4 and then WINDOW words
+            least = np.minimum(least[:-step], least[step:])
+        # Windows lie within one sentence that is longer than they are.
+        long = (np.bincount(of) > WINDOW)[of[WINDOW - 1:]] & (of[:len(least)] == of[WINDOW - 1:])
+        least = (least[long] & 0xFFFFFFFF).astype(np.int64)
+        closes[least[least > 0] - 1] = True
+    last = np.flatnonzero(closes)
     first = np.concatenate([[0], last[:-1] + 1])
-    return starts[first], ends[last], last - first + 1
+    return starts[first], ends[last], np.add.reduceat(spaced, first)
 
 
 def runs_of(words: np.ndarray, sizes: np.ndarray, run: int) -> np.ndarray:

@@ -152,6 +152,22 @@ def test_one_long_sentence_is_a_passage_too(spark):
     assert got == {1: rows[0][1], 2: "Other start.\n"}
 
 
+def test_a_passage_that_begins_within_a_sentence(spark):
+    """Random words around the same 50 words, or 70 characters without spaces, at another offset in every text."""
+    rng = random.Random(4)
+    shared = [f"w{rng.randrange(10**6)}" for _ in range(50)]
+    dense = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(70))
+    rows = []
+    for i in range(40):
+        around = [f"v{rng.randrange(10**9)}" for _ in range(30 + i)]
+        rows.append((i, " ".join([*around[:i], *shared, *around[i:]]), 0, ""))
+        rows.append((100 + i, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(i)) + dense, 0, ""))
+    got = {r.doc_id: r for r in sentence_dedup.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    for i, text, *_ in rows:
+        assert (got[i].n_removed >= 3) == (i % 100 > 0)
+        assert all(w in got[i].text for w in text.split() if w[0] == "v")
+
+
 @pytest.mark.parametrize("run", [1, 2, 3, 5])
 def test_repeated_lines_against_all_windows(spark, run):
     rng = random.Random(run)
