@@ -2,11 +2,11 @@
 
 Every source gets a target: its weight's share of all words, but never more
 than ``max_repeats`` times what it has; what is cut off goes to the others by
-weight.  The mix is made of equal blocks of words.  Blocks are allocated to
-sources, and within a source to its shards, by highest quotients
+weight.  Words are allocated one by one to sources, so that the smallest source
+has its share, and within a source to its shards, by highest quotients
 (Sainte-Lague), so every shard has an integer quota before a single document
 is chosen.  A shard lays its documents end to end in a seeded order and takes
-its quota from a seeded block onwards, round and round; a document takes part
+its quota from a seeded word onwards, round and round; a document takes part
 with the words that fall into the taken stretch.
 
 Shards hold about ``SHARD_ROWS`` documents however large a source is.
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from ledgerlens.llm.components import saved
 
 SHARD_ROWS = 2000
-BLOCKS = 1 << 17  # blocks that a mix is made of
 
 
 @F.arrow_udf(T.LongType())
@@ -84,40 +83,39 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                               word_count(text_col).alias("size")))
     total = sized.agg(F.sum("size")).first()[0] or 0
-    block = max(1, -(-total // BLOCKS))
 
     def plan(sources: pd.DataFrame) -> pd.DataFrame:
         s = sources.sort_values("source", na_position="last").reset_index(drop=True)
         weight = np.resize(np.array(weights, float), len(s))
         s["target"] = targets(s["source_size"].to_numpy(), weight, max_repeats)
-        s["blocks"] = highest_quotients(s["target"].to_numpy(), round(total / block))
+        s["share"] = highest_quotients(s["target"].to_numpy(), total)
         return s
 
     # One row per source from here to the shards.
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")).groupBy(
-        ).applyInPandas(plan, "source string, source_size long, n long, target double, blocks long")
-    planned = sources.select(F.col("source").alias("of"), "source_size", "target", "blocks",
+        ).applyInPandas(plan, "source string, source_size long, n long, target double, share long")
+    planned = sources.select(F.col("source").alias("of"), "source_size", "target", "share",
                              F.ceil(F.col("n") / SHARD_ROWS).alias("shards"))
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = sized.join(planned, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", "blocks", order.alias("order"),
+        "doc_id", "source", "size", "source_size", "target", "share", order.alias("order"),
         F.pmod(F.xxhash64("order"), "shards").alias("shard"),
     )
 
     def quotas(shards: pd.DataFrame) -> pd.DataFrame:
         s = shards.sort_values("shard").reset_index(drop=True)
-        s["quota"] = highest_quotients(s["words"].to_numpy(), int(s["blocks"].iloc[0])) * block
+        s["quota"] = highest_quotients(s["words"].to_numpy(), int(s["share"].iloc[0]))
         s["quota"] = np.minimum(s["quota"], max_repeats * s["words"])
         return s[["source", "shard", "words", "quota"]]
 
-    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.max("blocks").alias("blocks")).groupBy(
+    shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.max("share").alias("share")).groupBy(
         "source").applyInPandas(quotas, "source string, shard long, words long, quota long").select(
         F.col("source").alias("of"), F.col("shard").alias("part"), "words", "quota")
     return placed.withColumn("end", F.expr(
         "sum(size) OVER (PARTITION BY source, shard ORDER BY order, doc_id, size ROWS UNBOUNDED PRECEDING)"
     )).join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part"))).selectExpr(
         "*", "end - size AS begin", "quota DIV greatest(words, 1) AS rounds", "quota % greatest(words, 1) AS rest",
-        f"pmod(xxhash64({int(seed)}, source, shard), words DIV {block} + 1) * {block} AS first",
+        f"pmod(xxhash64({int(seed)}, source, shard), words + 1) AS first",
     ).selectExpr(
         "doc_id", "size", "source_size", "target",
         # The last round takes `rest` words from `first` on and goes on at the beginning where the shard ends.

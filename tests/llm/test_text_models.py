@@ -72,6 +72,13 @@ def test_a_mix_meets_its_targets(spark, monkeypatch, rows):
     assert source_mix.mix(_docs(spark, [])).count() == 0
 
 
+def test_a_small_source_keeps_its_share_beside_a_large_one(spark):
+    texts = ["w " * 1_000_000] * 6 + ["only five words of text"]
+    got = {r.doc_id: r for r in source_mix.mix(_docs(spark, texts, source=["a"] * 6 + ["b"])).collect()}
+    assert (got[6].target, got[6].taken) == (15, 15)
+    assert sum(r.taken for r in got.values()) == 6_000_005
+
+
 def test_licence_mentions(spark):
     texts = [
         "Licensed under the Apache License, Version 2.0.", "cc-by CC BY\tcc.by ccby", "released under the GNU GPL v3",
