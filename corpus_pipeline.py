@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, exact_dedup, jobs, language_id, simhash_dedup, source_mix
+from ledgerlens.llm.components import saved
 from ledgerlens.session import state_path
 
 
@@ -28,16 +29,24 @@ def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return docs.alias("d").join(decisions.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for every row, which tells rows with equal ids apart."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of every group of equal texts."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return _decided(docs, kept).select("d.*")
+    rows = _numbered(docs)
+    groups = exact_dedup.duplicate_groups(rows.withColumn("key", F.struct("doc_id", "row")), id_col="key")
+    return rows.join(groups.where("kept").select("doc_id.row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, that of the least id, of every group with fingerprints 4 or fewer bits apart."""
-    kept = simhash_dedup.near_duplicates(docs, words_per_shingle=4, max_bits=4).where("doc_id <=> component_id")
-    return _decided(docs, kept.select("doc_id").distinct()).select("d.*")
+    rows = _numbered(docs)
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")  # a row without an id comes last
+    groups = simhash_dedup.near_duplicates(rows.withColumn("key", key), words_per_shingle=4, max_bits=4, id_col="key")
+    return rows.join(groups.where("doc_id <=> component_id").select("doc_id.row"), "row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
