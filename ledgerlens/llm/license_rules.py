@@ -2,7 +2,8 @@
 
 A rule is a regular expression over a text's words in lower case, parted by
 single spaces.  Every licence in ``LICENSES`` gives one rule per form in
-``FORMS``, so the table holds some 270 rules.  Rules with a lower tier are
+``FORMS``, some 270 rules that need the licence's name.  ``SIGNATURES`` know a
+licence by sentences of its own text and by its address.  Rules with a lower tier are
 surer and take precedence.  A rule is only tried on texts that contain its
 keyword.
 """
@@ -93,6 +94,57 @@ LICENSES = [
     ("proprietary", r"commercial", "commercial"),
 ]
 
+_FSF = "general public license as published by the free software foundation either version"
+
+# Label, characteristic sentence or address, keyword that every text with it contains.
+SIGNATURES = [
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy(?: of this software)?", "hereby granted"),
+    ("ofl", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", "font software"),
+    ("boost", r"permission is hereby granted free of charge to any person or organization obtaining a copy", "hereby granted"),
+    ("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+            r" provided that the above copyright notice", "hereby granted"),
+    ("bsd-0-clause", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+                     r" the software is provided", "hereby granted"),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee"
+                   r" and without a written agreement is hereby granted", "hereby granted"),
+    ("bsd", r"redistribution and use in source and binary forms(?: with or without modification)?(?: are permitted)?", "redistribution"),
+    ("bsd-3-clause", r"neither the name (?:\S+ ){1,20}?(?:may|can) be used to endorse or promote products", "endorse"),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software", "advertising materials"),
+    ("zlib", r"in no event will the authors be held liable for any damages arising from the use of this software", "held liable"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
+    ("gpl-2.0", rf"gnu {_FSF} 2", "as published"),
+    ("gpl-3.0", rf"gnu {_FSF} 3", "as published"),
+    ("lgpl-2.1", rf"gnu lesser {_FSF} 2 1", "as published"),
+    ("lgpl-3.0", rf"gnu lesser {_FSF} 3", "as published"),
+    ("agpl-3.0", rf"gnu affero {_FSF} 3", "as published"),
+    ("mpl-2.0", r"subject to the terms of the mozilla public license v 2 0", "mozilla public"),
+    ("apache-2.0", r"apache org licenses license 2 0", "apache org"),
+    ("mit", r"opensource org licenses? mit", "opensource org"),
+    ("isc", r"opensource org licenses? isc", "opensource org"),
+    ("bsd-2-clause", r"opensource org licenses? bsd 2 clause", "opensource org"),
+    ("bsd-3-clause", r"opensource org licenses? bsd 3 clause", "opensource org"),
+    ("gpl-2.0", r"gnu org licenses (?:old licenses )?gpl 2 0", "gnu org"),
+    ("gpl-3.0", r"gnu org licenses gpl 3 0", "gnu org"),
+    ("gpl", r"gnu org (?:licenses|copyleft) gpl", "gnu org"),
+    ("lgpl-2.1", r"gnu org licenses (?:old licenses )?lgpl 2 1", "gnu org"),
+    ("lgpl-3.0", r"gnu org licenses lgpl 3 0", "gnu org"),
+    ("lgpl", r"gnu org (?:licenses|copyleft) (?:lgpl|lesser)", "gnu org"),
+    ("agpl-3.0", r"gnu org licenses agpl(?: 3 0)?", "gnu org"),
+    ("gfdl", r"gnu org (?:licenses|copyleft) fdl", "gnu org"),
+    ("mpl-2.0", r"mozilla org mpl 2 0", "mozilla org"),
+    ("epl-1.0", r"eclipse org legal epl v10", "eclipse org"),
+    ("epl-2.0", r"eclipse org legal epl (?:2 0|v20)", "eclipse org"),
+    ("boost", r"boost org license 1 0", "boost org"),
+    ("ofl", r"scripts sil org ofl", "scripts sil"),
+    ("odbl", r"opendatacommons org licenses odbl", "opendatacommons"),
+    ("unlicense", r"unlicense org", "unlicense"),
+    ("cc0", r"creativecommons org publicdomain zero(?: \d \d)?", "creativecommons"),
+    ("public-domain", r"creativecommons org publicdomain mark(?: \d \d)?", "creativecommons"),
+    *((f"cc-{kind.replace(' ', '-')}", rf"creativecommons org licenses {kind}(?: \d \d)?", "creativecommons")
+      for kind in ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by")),
+]
+SIGNATURE_TIER, SIGNATURE_SURENESS = 2, 0.95
+
 # Tier, what stands around the name, how sure such a mention is.
 FORMS = [
     (1, r"spdx license identifier {}(?: only| or later)?", 1.0),
@@ -111,6 +163,17 @@ GATES = [
     ("licenc", None),
     ("under", rf"(?i)(?:released|distributed|available|published|provided){NOT_A_WORD}under"),
     ("cc", rf"(?i)cc{NOT_A_WORD}by"),
+    ("hereby", rf"(?i)hereby{NOT_A_WORD}granted"),
+    ("redistribution", None),
+    ("endorse", None),
+    ("advertising", rf"(?i)advertising{NOT_A_WORD}materials"),
+    ("liable", rf"(?i)held{NOT_A_WORD}liable"),
+    ("unencumbered", None),
+    ("creativecommons", None),
+    ("gnu.org", None),
+    ("mozilla.org", None),
+    ("eclipse.org", None),
+    ("scripts.sil.org", None),
 ]
 
 
@@ -127,7 +190,8 @@ class Rule:
 def rules() -> list[Rule]:
     """All rules, the surest first; base phrases come before everything else."""
     base = [Rule(label, phrase, phrase, 0, 0.9, True) for phrase, label in BASE_PHRASES.items()]
-    return base + [
+    signatures = [Rule(label, f"(?:{text})", keyword, SIGNATURE_TIER, SIGNATURE_SURENESS) for label, text, keyword in SIGNATURES]
+    return base + signatures + [
         Rule(label, form.format(f"(?:{name})"), keyword, tier, sure)
         for tier, form, sure in FORMS for label, name, keyword in LICENSES
     ]

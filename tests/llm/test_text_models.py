@@ -101,6 +101,23 @@ def test_licence_mentions(spark):
     assert license_scan.licenses(_docs(spark, [])).count() == 0
 
 
+def test_licences_by_their_own_words_and_addresses(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+        "Neither the name of the owner nor the names of its\n * contributors may be used to endorse or promote products": "bsd-3-clause",
+        "https://creativecommons.org/licenses/by/4.0/": "cc-by",
+        "see creativecommons.org/licenses/by-nc-sa/3.0": "cc-by-nc-sa",
+        "http://creativecommons.org/publicdomain/zero/1.0/": "cc0",
+        "http://www.gnu.org/copyleft/gpl.html": "gpl",
+        "http://mozilla.org/MPL/2.0/": "mpl-2.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission was granted to use the redistribution centre": "",
+    }
+    got = {r.doc_id: r.labels for r in license_scan.licenses(_docs(spark, list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(7)
     syllables = {"xx": ["ka", "to", "ri", "mu"], "yy": ["schl", "ein", "ung", "ber"], "zz": ["ção", "eau", "oux", "é"]}
