@@ -42,7 +42,8 @@ LICENSES = [
     ("mit", r"(?:the )?mit(?: x11| expat)?", "mit"),
     ("x11", r"x11", "x11"),
     ("bsd-0-clause", r"(?:zero|0) clause bsd", "clause bsd"),
-    ("bsd-2-clause", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)", "bsd"),
+    ("bsd-2-clause", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)", "bsd"),
+    ("bsd-2-clause", r"freebsd", "freebsd"),
     ("bsd-3-clause", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)", "bsd"),
     ("bsd-4-clause", r"(?:original bsd|bsd 4 clause|4 clause bsd)", "bsd"),
     ("bsd", r"bsd(?: style)?", "bsd"),

@@ -112,6 +112,7 @@ def test_licences_by_their_own_words_and_addresses(spark):
         "http://www.gnu.org/copyleft/gpl.html": "gpl",
         "http://mozilla.org/MPL/2.0/": "mpl-2.0",
         "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Released under the FreeBSD license": "bsd-2-clause",
         "Permission was granted to use the redistribution centre": "",
     }
     got = {r.doc_id: r.labels for r in license_scan.licenses(_docs(spark, list(texts))).collect()}
