@@ -19,8 +19,14 @@ from ledgerlens.session import state_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text has a language; null texts and texts without a letter go."""
-    found = language_id.language(F.col("text"), language_id.learn(docs))
+    """Documents whose text has a language; null texts and texts without a letter go.
+
+    Where no language can be learned, every text with a letter stays.
+    """
+    net = language_id.learn(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language(F.col("text"), net)
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 

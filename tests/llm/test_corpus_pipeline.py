@@ -17,3 +17,8 @@ def test_one_row_stays_of_every_group(spark):
         assert got.columns == docs.columns
         kept = [(r.doc_id, r.text) for r in got.collect()]
         assert len(kept) == 3 and set(kept) == want
+
+
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(["plain words", "é", "12 !?", "", None])], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
