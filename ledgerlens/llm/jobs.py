@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    byte_bpe, exact_dedup, language_id, license_scan, line_dedup, quality, sentence_dedup, simhash_dedup, source_mix,
-    vector_dedup,
+    byte_bpe, exact_dedup, fill_in_middle, language_id, license_scan, line_dedup, piece_bpe, quality, sentence_dedup,
+    simhash_dedup, source_mix, vector_dedup,
 )
 from ledgerlens.sources.catalog import ParquetCatalog
 
@@ -84,3 +84,26 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licence mentions of every document."""
     return license_scan.licenses(documents(spark, tables))
+
+
+def documents_for_infilling(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is rearranged to learn filling in a middle, with digests of the output and of the restored text."""
+    return fill_in_middle.fill_in_middle(documents(spark, tables)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The 32k SentencePiece model file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of SentencePiece ids of every document, with digests of the ids and of the text they decode to."""
+    model = piece_model()
+    return piece_bpe.encode(documents(spark, tables), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(piece_bpe.listed("ids"), 256).alias("ids_sha256"),
+        F.sha2(piece_bpe.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
