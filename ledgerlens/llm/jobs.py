@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    byte_bpe, exact_dedup, fill_in_middle, language_id, license_scan, line_dedup, piece_bpe, quality, sentence_dedup,
-    simhash_dedup, source_mix, vector_dedup,
+    byte_bpe, collocations as phrases, exact_dedup, fill_in_middle, language_id, license_scan, line_dedup, piece_bpe, quality,
+    sentence_dedup, simhash_dedup, source_mix, vector_dedup,
 )
 from ledgerlens.sources.catalog import ParquetCatalog
 
@@ -107,3 +107,8 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(piece_bpe.listed("ids"), 256).alias("ids_sha256"),
         F.sha2(piece_bpe.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(documents(spark, tables))
