@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import balances, history, reasons, reconciliation, reports, tables, targets
+from ledgerlens.plans import balances, explanations, history, reasons, reconciliation, reports, tables, targets
 from ledgerlens.plans.reconciliation import DEFAULT_DATES
 from ledgerlens.session import state_path
 from ledgerlens.sources.catalog import ParquetCatalog, Sides, two_database_read as read_two_sides
@@ -73,6 +74,23 @@ def reconcile_merged(spark: SparkSession, root: str) -> DataFrame:
     return reports.merged_reconciliation(_sides(spark, root))
 
 
+def break_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Series of run dates on which a balance failed to reconcile; the runs of all dates are stored first."""
+    runs, sides = f"{_state_dir(spark, 'reconciliation_runs', root)}/runs", _sides(spark, root)
+    reports.store_runs(sides, runs)
+    return reports.break_aging(spark.read.parquet(runs).where(F.col("asatdate").isin(reports.target_dates(sides))))
+
+
+def missing_posting_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Single movements whose absence from the target would explain a mismatch."""
+    return explanations.missing_posting_candidates(_sides(spark, root))
+
+
+def position_break_value(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger position breaks, valued at the as-at date's price."""
+    return explanations.position_break_value(_sides(spark, root))
+
+
 def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.reconciliation_summary(reports.daily_reconciliation(_sides(spark, root)))
 
@@ -289,18 +307,18 @@ def version_table_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # Streams.
 
-def _stream_dir(spark: SparkSession, job: str, root: str) -> str:
+def _state_dir(spark: SparkSession, job: str, root: str) -> str:
     tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return state_path(spark, "streams", job, tag)
+    return state_path(spark, "jobs", job, tag)
 
 
 def streaming_queue_totals(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_dir(spark, "queue_totals", root)
+    base = _state_dir(spark, "queue_totals", root)
     return queue_totals.run_queue_totals(spark, root, f"{base}/out", f"{base}/checkpoint", DEFAULT_DATES.cutoff)
 
 
 def streaming_instrument_state(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_dir(spark, "instrument_state", root)
+    base = _state_dir(spark, "instrument_state", root)
     state = instrument_state.run_instrument_state(
         spark, root, f"{base}/state", f"{base}/cells", f"{base}/checkpoint"
     )

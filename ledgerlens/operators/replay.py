@@ -28,6 +28,7 @@ into one task, and every step is a built-in aggregate, window or join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -138,9 +139,12 @@ def typed_cells(cells: DataFrame, schema: T.StructType) -> DataFrame:
     return out.withColumn("_ok", ok)
 
 
-def typed_change_sets(cells: DataFrame, spec: ReplaySpec) -> DataFrame:
+def typed_change_sets(cells: DataFrame, spec: ReplaySpec, carry: Sequence[str] | None = None) -> DataFrame:
     """One row per change set with each column's chosen value, already cast, and a ``bad`` flag.
 
+    ``carry`` names the columns whose values are kept, by default all of them;
+    every column is checked either way.
+
     The chosen value is the non-null text with the least sequence number among
     the change set's cells of that column; ``bad`` is true when any chosen text
     failed its cast.  Host and user come from the change set's least-sequence row.
@@ -152,7 +156,8 @@ def typed_change_sets(cells: DataFrame, spec: ReplaySpec) -> DataFrame:
     picks, oks = [], []
     for f in spec.schema.fields:
         first = f"CASE WHEN `column` = '{f.name}' AND aftervalue IS NOT NULL THEN seqno END"
-        picks.append(F.expr(f"min_by(_v{kinds.index(f.dataType)}, {first}) AS `{cell_column(f.name)}`"))
+        if carry is None or f.name in carry:
+            picks.append(F.expr(f"min_by(_v{kinds.index(f.dataType)}, {first}) AS `{cell_column(f.name)}`"))
         if not isinstance(f.dataType, T.StringType):
             oks.append(F.expr(f"min_by(_ok, {first}) AS `_ok_{f.name}`"))
     sets = typed.groupBy(*CHANGE_SET).agg(
@@ -242,9 +247,9 @@ def _scan(sets: DataFrame, spec: ReplaySpec, scratch: str | None) -> DataFrame:
     return both.select(*CHANGE_SET, "first_seqno", "_stamp", error.alias("error"), *values)
 
 
-def _change_sets(log: DataFrame, spec: ReplaySpec) -> DataFrame:
+def _change_sets(log: DataFrame, spec: ReplaySpec, carry: Sequence[str] | None = None) -> DataFrame:
     wanted = log.where((F.col("logtable") == spec.table) & F.col("logaction").isin(INSERT, UPDATE))
-    return typed_change_sets(log_cells(wanted, spec.key), spec)
+    return typed_change_sets(log_cells(wanted, spec.key), spec, carry)
 
 
 def _rejects(settled: DataFrame, spec: ReplaySpec) -> DataFrame:
@@ -255,17 +260,20 @@ def _rejects(settled: DataFrame, spec: ReplaySpec) -> DataFrame:
 
 def rejected_change_sets(log: DataFrame, spec: ReplaySpec) -> DataFrame:
     """Only the rejects of a replay; no column values are carried or stored."""
-    sets = _change_sets(log, spec).select(*CHANGE_SET, "first_seqno", "_stamp", "bad")
+    sets = _change_sets(log, spec, carry=())
     return _rejects(_scan(sets, spec, None), spec)
 
 
-def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None) -> Replayed:
+def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None, carry: Sequence[str] | None = None) -> Replayed:
     """Rebuild versions of ``spec.table`` from ``log``; see the module docstring for the rules.
 
+    With ``carry``, versions hold only these columns beside their key and stamp;
+    an unreadable value in any other column still rejects its change set.
+
     ``scratch`` names a new folder for the per-chunk state, in place of a
     checkpoint; the caller may remove it once the results are stored.
     """
-    settled = _scan(_change_sets(log, spec), spec, scratch)
+    settled = _scan(_change_sets(log, spec, carry), spec, scratch)
     stamps = {
         "date": day_of(F.col("logdatetime")),
         "logdatetime": F.col("logdatetime"),
@@ -275,7 +283,7 @@ def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None) -> Repl
     version_cols = [
         stamps[f.name].cast(f.dataType).alias(f.name) if f.name in stamps
         else F.expr(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`")
-        for f in spec.schema.fields
+        for f in spec.schema.fields if carry is None or f.name in stamps or f.name in carry
     ]
     versions = settled.where(F.col("error").isNull()).select("logkey", "logaction", *version_cols)
     return Replayed(versions=versions, rejects=_rejects(settled, spec), change_sets=settled)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import alias_currency, trim_ascii, trim_strings
@@ -51,6 +51,24 @@ def position_closing_as_at(movements: DataFrame, as_at: dt.date | str) -> DataFr
     return closing_as_at(movements, POSITION_GRAIN, as_at)
 
 
+def closing_on_dates(movements: DataFrame, grain: tuple[str, ...], dates: Sequence[dt.date]) -> DataFrame:
+    """``closing_as_at`` for each of ``dates`` from one pass over the movements, with the date as ``asatdate``.
+
+    Movements are summed between one date and the next; running sums of these,
+    one row per date at most, give the closing amounts.
+    """
+    days = F.array(*[_as_date(d) for d in sorted(set(dates))])
+    place = F.size(F.filter(days, lambda day: day < F.col("movedate")))
+    kept = movements.where((F.col("accountnature") == "client") & (F.col("movedate") <= _as_date(max(dates))))
+    sums = kept.groupBy(*grain, place.alias("_at")).agg(F.sum("amount").alias("_sum"))
+    in_order = Window.partitionBy(*grain).orderBy("_at")
+    total = F.coalesce(F.sum("_sum").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast(DEC)
+    until = F.coalesce(F.lead("_at").over(in_order), F.size(days))  # the amount stays until the next movement
+    return sums.select(*grain, total.alias("asat"), "_at", until.alias("_until")).select(
+        F.explode(F.slice(days, F.col("_at") + 1, F.col("_until") - F.col("_at"))).alias("asatdate"), *grain, "asat"
+    )
+
+
 def eligible_source_clients(closing: DataFrame) -> DataFrame:
     """Drop rows without a client code or whose code starts with ``C``/``c``, then trim the code.
 
@@ -115,22 +133,25 @@ def _of_types(closing: DataFrame, balance_types: str | Sequence[str]) -> DataFra
 
 def cash_source_totals_by_type(
     closing: DataFrame, accounts: DataFrame, balance_types: Sequence[str], dedupe_accounts: bool = False,
-    alias_before_sum: bool = False,
+    alias_before_sum: bool = False, per: Sequence[str] = (),
 ) -> DataFrame:
     """Source cash balances of several balance types in one pass, keyed by ``balancetype`` first.
 
     ``dedupe_accounts`` counts a client's equal account numbers once, so its
     total is not multiplied; ``alias_before_sum`` merges a legacy currency with
-    the ISO code it stands for.
+    the ISO code it stands for.  ``per`` names further columns of ``closing``
+    that keep balances apart.  ``source_ccy`` is the currency as it was summed.
     """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
     if dedupe_accounts:
         accounts = accounts.distinct()
     if alias_before_sum:
         eligible = eligible.withColumn("ccy", alias_currency("ccy"))
-    per_client = eligible.groupBy("balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, ["balancetype", "ccy"])
-    return totals.select("balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance")
+    per_client = eligible.groupBy(*per, "balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, [*per, "balancetype", "ccy"])
+    return totals.select(
+        *per, "balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance", F.col("ccy").alias("source_ccy")
+    )
 
 
 def cash_source_totals(closing: DataFrame, accounts: DataFrame, balance_type: str) -> DataFrame:
@@ -138,7 +159,7 @@ def cash_source_totals(closing: DataFrame, accounts: DataFrame, balance_type: st
 
     Currencies are aliased after summing, so ``RMB`` and ``CNY`` stay two rows.
     """
-    return cash_source_totals_by_type(closing, accounts, [balance_type]).drop("balancetype")
+    return cash_source_totals_by_type(closing, accounts, [balance_type]).drop("balancetype", "source_ccy")
 
 
 def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
@@ -154,24 +175,26 @@ def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
 
 def position_source_totals_by_type(
     closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_types: Sequence[str],
-    dedupe_accounts: bool = False, trim_before_sum: bool = False,
+    dedupe_accounts: bool = False, trim_before_sum: bool = False, per: Sequence[str] = (),
 ) -> DataFrame:
     """Source positions of several balance types in one pass, keyed by ``balancetype`` first.
 
-    ``dedupe_accounts`` is that of the cash totals; ``trim_before_sum`` merges
-    instrument codes that differ only by blanks around them.
+    ``dedupe_accounts`` and ``per`` are those of the cash totals;
+    ``trim_before_sum`` merges instrument codes that differ only by blanks around
+    them.  ``source_instrument`` is the code as it was summed.
     """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
     if dedupe_accounts:
         accounts = accounts.distinct()
     if trim_before_sum:
         eligible = eligible.withColumn("instrument", trim_ascii("instrument"))
-    per_market = eligible.groupBy("balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
+    per_market = eligible.groupBy(*per, "balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
     mapped = map_markets(per_market, markets)
-    per_client = mapped.groupBy("balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, ["balancetype", "marketid", "instrument"])
+    per_client = mapped.groupBy(*per, "balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, [*per, "balancetype", "marketid", "instrument"])
     return totals.select(
-        "balancetype", "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance"
+        *per, "balancetype", "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance",
+        F.col("instrument").alias("source_instrument"),
     )
 
 
@@ -183,4 +206,4 @@ def position_source_totals(
     The instrument is trimmed only after grouping, so two groups can end up
     with one key; both rows stay.
     """
-    return position_source_totals_by_type(closing, accounts, markets, [balance_type]).drop("balancetype")
+    return position_source_totals_by_type(closing, accounts, markets, [balance_type]).drop("balancetype", "source_instrument")

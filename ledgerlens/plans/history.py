@@ -8,6 +8,7 @@ keys, usable cells, typed values, activity per user and the busiest keys.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,19 +45,19 @@ def spec_for(table: str) -> ReplaySpec:
     return REPLAYED_TABLES[table]
 
 
-def replay_table(catalog: Catalog, table: str, scratch: str | None = None) -> Replayed:
-    return replay(catalog.read("change_log"), spec_for(table), scratch)
+def replay_table(catalog: Catalog, table: str, scratch: str | None = None, carry: Sequence[str] | None = None) -> Replayed:
+    return replay(catalog.read("change_log"), spec_for(table), scratch, carry)
 
 
 def instrument_history(catalog: Catalog) -> DataFrame:
     """Accepted instrument change sets with their audit stamp (the full rows are in ``instrument_versions``)."""
-    v = replay_table(catalog, "Instrument").versions
+    v = replay_table(catalog, "Instrument", carry=()).versions
     return v.select("logkey", "logaction", "logdatetime", "loghostname", "logusername", "date")
 
 
-def instrument_versions(catalog: Catalog) -> DataFrame:
-    """The whole 69-column instrument version row of every accepted change set."""
-    return replay_table(catalog, "Instrument").versions
+def instrument_versions(catalog: Catalog, carry: Sequence[str] | None = None) -> DataFrame:
+    """The whole 69-column instrument version row of every accepted change set, or only its columns ``carry``."""
+    return replay_table(catalog, "Instrument", carry=carry).versions
 
 
 def instrument_ext_history(catalog: Catalog) -> DataFrame:
@@ -73,13 +74,13 @@ def history_rejects(catalog: Catalog) -> DataFrame:
 
 def latest_instrument_versions(catalog: Catalog, full: bool = False) -> DataFrame:
     """Each instrument's latest version; ``full`` returns the whole version row."""
-    latest = latest_versions(instrument_versions(catalog))
+    latest = latest_versions(instrument_versions(catalog, None if full else ()))
     return latest if full else latest.select("logkey", "logaction", "logdatetime")
 
 
 def instrument_as_of(catalog: Catalog, moment: dt.datetime = DEFAULT_MOMENT, full: bool = False) -> DataFrame:
     """Each instrument's latest version at or before ``moment``; keys first inserted later are absent."""
-    latest = latest_versions(instrument_versions(catalog), constant(moment))
+    latest = latest_versions(instrument_versions(catalog, None if full else ()), constant(moment))
     return latest if full else latest.select("logkey", "logaction", "logdatetime")
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reconcile import MATCHED, MISMATCH, SOURCE_ONLY, TARGET_ONLY
@@ -115,10 +116,61 @@ def merged_reconciliation(sides: Sides, dates: RunDates = DEFAULT_DATES) -> Data
     """
     cash = reconcile_cash(sides, BALANCE_TYPES, dates, dedupe_accounts=True, alias_before_sum=True)
     positions = reconcile_positions(sides, BALANCE_TYPES, dates, dedupe_accounts=True, trim_before_sum=True)
+    return _both_domains(cash, positions).select(*MERGED_COLUMNS)
+
+
+def _both_domains(cash: DataFrame, positions: DataFrame) -> DataFrame:
+    """Rows of both domains in one table; each keeps the key columns of its target side too."""
     none = F.lit(None).cast("string")
     cash = cash.withColumns({"domain": F.lit("Cash")} | dict.fromkeys(("instrument", "marketid", "ttl_instrument", "ttl_marketid"), none))
     positions = positions.withColumns({"domain": F.lit("Instrument"), "ccy": none, "ttl_currencyid": none})
-    return cash.select(*MERGED_COLUMNS).unionByName(positions.select(*MERGED_COLUMNS))
+    columns = [*[c for c in ("asatdate",) if c in cash.columns], *MERGED_COLUMNS]
+    return cash.select(*columns).unionByName(positions.select(*columns))
+
+
+def target_dates(sides: Sides) -> list[dt.date]:
+    """The as-at dates for which the target's daily tables hold balances, one per run."""
+    daily = [sides.target.read(t).select("asatdate") for t in ("cash_accounts_daily", "position_accounts_daily")]
+    return sorted(r.asatdate for r in daily[0].union(daily[1]).where("asatdate IS NOT NULL").distinct().collect())
+
+
+def store_runs(sides: Sides, out_path: str, run_dates: Sequence[dt.date] | None = None, dates: RunDates = DEFAULT_DATES) -> None:
+    """Reconcile several as-at dates, by default all ``target_dates``, in one plan and store every row under its date.
+
+    The dates must be among ``target_dates``: each then has rows, so all that was
+    stored for it is replaced, and other dates stay as they are.
+    """
+    run_dates = target_dates(sides) if run_dates is None else run_dates
+    if not run_dates:
+        raise ValueError("the target has no daily balances to reconcile")
+    cash, positions = (r(sides, BALANCE_TYPES, dates, run_dates=run_dates) for r in RECONCILERS.values())
+    sinks.replace_partitions(_both_domains(cash, positions), out_path, ["asatdate"])
+
+
+def break_aging(runs: DataFrame) -> DataFrame:
+    """How long each balance has failed to reconcile: one row per unbroken series of run dates in ``runs``.
+
+    ``runs`` is the table of ``store_runs``; its dates are the run dates.  A run
+    without the break ends the series, and a break that returns starts a new one.
+    """
+    days = F.array(*[F.lit(r.asatdate) for r in runs.select("asatdate").distinct().orderBy("asatdate").collect()])
+    only_target = F.col("status") == TARGET_ONLY
+    target_side = {"clntcode": "ttl_clientid", "accounts": "ttl_accountseq", "ccy": "ttl_currencyid", "instrument": "ttl_instrument",
+                   "marketid": "ttl_marketid"}
+    key = ["domain", "balancetype", *target_side]
+    breaks = runs.where(F.col("status") != MATCHED).select(
+        "domain", "balancetype",
+        *[F.when(only_target, F.col(t).cast("string")).otherwise(F.col(c)).alias(c) for c, t in target_side.items()],
+        F.array_position(days, F.col("asatdate")).cast("int").alias("_run"),
+    ).distinct()
+    # Within a series the run's number and the row's number grow alike.
+    series = F.col("_run") - F.row_number().over(Window.partitionBy(*key).orderBy("_run"))
+    return breaks.withColumn("_series", series).groupBy(*key, "_series").agg(
+        F.min("_run").alias("_first"), F.max("_run").alias("_last"), F.count(F.lit(1)).cast("int").alias("dates")
+    ).select(
+        *key, F.element_at(days, F.col("_first")).alias("first_asat"), F.element_at(days, F.col("_last")).alias("last_asat"), "dates",
+        (F.col("_last") == F.size(days)).alias("open"),
+    )
 
 
 def run_daily_reconciliation(sides: Sides, out_path: str, dates: RunDates = DEFAULT_DATES) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def position_target(accounts: DataFrame, measure: str) -> DataFrame:
 
 
 def _stacked(accounts: DataFrame, keys: tuple[str, ...], measures: dict[str, str], inflight: tuple[str, ...],
-             balance_types, account_col: str) -> DataFrame:
+             balance_types, account_col: str, per: Sequence[str]) -> DataFrame:
     """One trimmed row per target row and balance type, the type's measure in ``_measure``.
 
     The measures are stacked with one ``explode`` over a single scan, so
@@ -64,17 +66,17 @@ def _stacked(accounts: DataFrame, keys: tuple[str, ...], measures: dict[str, str
     """
     types = [balance_types] if isinstance(balance_types, str) else list(balance_types)
     stack = F.array(*[F.struct(F.lit(t).alias("balancetype"), F.col(measures[t]).alias("_measure")) for t in types])
-    base = trim_strings(accounts.select(*dict.fromkeys([*keys, *[measures[t] for t in types], *inflight])))
+    base = trim_strings(accounts.select(*dict.fromkeys([*per, *keys, *[measures[t] for t in types], *inflight])))
     return base.select(
-        *keys, F.inline(stack), *inflight, account_text(account_col).alias("_acct")
+        *per, *keys, F.inline(stack), *inflight, account_text(account_col).alias("_acct")
     )
 
 
-def cash_target_by_type(accounts: DataFrame, balance_types) -> DataFrame:
-    """Trimmed target cash rows, one per balance type, with the type's measure in ``_measure``."""
-    return _stacked(accounts, CASH_TARGET_KEYS, CASH_MEASURES, CASH_INFLIGHT, balance_types, "accountseq")
+def cash_target_by_type(accounts: DataFrame, balance_types, per: Sequence[str] = ()) -> DataFrame:
+    """Trimmed target cash rows, one per balance type, with the type's measure in ``_measure`` and the columns ``per``."""
+    return _stacked(accounts, CASH_TARGET_KEYS, CASH_MEASURES, CASH_INFLIGHT, balance_types, "accountseq", per)
 
 
-def position_target_by_type(accounts: DataFrame, balance_types) -> DataFrame:
-    """Trimmed target position rows, one per balance type, with the type's measure in ``_measure``."""
-    return _stacked(accounts, POSITION_TARGET_KEYS, POSITION_MEASURES, POSITION_INFLIGHT, balance_types, "tradingaccseq")
+def position_target_by_type(accounts: DataFrame, balance_types, per: Sequence[str] = ()) -> DataFrame:
+    """Trimmed target position rows, one per balance type, with the type's measure in ``_measure`` and the columns ``per``."""
+    return _stacked(accounts, POSITION_TARGET_KEYS, POSITION_MEASURES, POSITION_INFLIGHT, balance_types, "tradingaccseq", per)

@@ -50,6 +50,12 @@ POSITION_ACCOUNTS = _struct(
     ("ttodayconfirmbuy", DEC), ("ttodayconfirmsell", DEC), ("lastupdate", TS),
 )
 
+# Target balances as they were on several as-at dates.
+CASH_ACCOUNTS_DAILY, POSITION_ACCOUNTS_DAILY = (
+    T.StructType([T.StructField("asatdate", DATE), *(f for f in today.fields if f.name != "lastupdate")])
+    for today in (CASH_ACCOUNTS, POSITION_ACCOUNTS)
+)
+
 QUEUED_ORDERS = _struct(
     ("mqdatetime", TS), ("hostname", STR), ("orderrefid", STR), ("subaccountid", STR),
     ("instrumentid", STR), ("cashledgerdelta", STR), ("instledgerdelta", STR), ("mqstatus", STR),
@@ -78,6 +84,8 @@ TABLES: dict[str, T.StructType] = {
     "position_movements": POSITION_MOVEMENTS,
     "cash_accounts": CASH_ACCOUNTS,
     "position_accounts": POSITION_ACCOUNTS,
+    "cash_accounts_daily": CASH_ACCOUNTS_DAILY,
+    "position_accounts_daily": POSITION_ACCOUNTS_DAILY,
     "queued_orders": QUEUED_ORDERS,
     "cash_issues": CASH_ISSUES,
     "position_issues": POSITION_ISSUES,
