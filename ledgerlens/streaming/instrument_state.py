@@ -8,7 +8,9 @@ Each micro-batch therefore
 1. appends its cells to a cell store partitioned by key bucket and batch id
    (rewriting the same partitions if the batch is replayed), then
 2. replays the full cell history of the buckets the batch touched and
-   replaces those buckets' partitions of the state table.
+   replaces those buckets' partitions of the state table.  Each also gets a row
+   without a key, so that a bucket whose last version was rejected by a late
+   cell is replaced too.
 
 The state table thus always equals the batch replay over every cell seen so
 far.  Both writes are idempotent per batch id and the stream's progress is in
@@ -62,7 +64,8 @@ def run_instrument_state(
         history = spark.read.schema(stored).parquet(cells_path)
         history = history.where(F.col("bucket").isin(touched))
         current = latest_versions(replay(history.drop("batch"), spec).versions)
-        current = current.withColumn("bucket", bucket_of(F.col("logkey"), buckets))
+        marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+        current = current.withColumn("bucket", bucket_of(F.col("logkey"), buckets)).unionByName(marks, allowMissingColumns=True)
         sinks.replace_partitions(current, state_path, ["bucket"])
 
     q = (
@@ -72,7 +75,8 @@ def run_instrument_state(
         .start()
     )
     q.awaitTermination()
+    columns = [T.StructField("logkey", T.StringType()), T.StructField("logaction", T.StringType()), *spec.schema.fields]
     if not sinks.path_exists(spark, state_path):
-        empty = spark.createDataFrame([], CHANGE_LOG)
-        return latest_versions(replay(empty, spec).versions)
-    return spark.read.parquet(state_path).drop("bucket")
+        return spark.createDataFrame([], T.StructType(columns))
+    stored = spark.read.schema(T.StructType([*columns, T.StructField("bucket", T.IntegerType())])).parquet(state_path)
+    return stored.where("logkey IS NOT NULL").drop("bucket")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs, runs
@@ -161,5 +163,21 @@ def test_streamed_instrument_state_equals_latest_versions(spark, small, tmp_path
     assert _rows(restarted.select(*want.columns)) == _rows(want)
 
 
+@pytest.mark.parametrize("cells", [
+    [("INSERT", "LotSize", "100", 0), ("INSERT", "Price", "n/a", 0)],                                # a late value rejects the only version
+    [("INSERT", "LotSize", "100", 0), ("UPDATE", "Price", "2", 1), ("UPDATE", "ParValue", "?", 1)],  # or the current one
+    [("UPDATE", "LotSize", "100", 0)],                                                               # no version was ever accepted
+])
+def test_streamed_state_forgets_rejected_versions(spark, tmp_path, cells):
+    """Every made-up cell arrives in a file of its own; the state equals the batch replay after each."""
+    for i, (action, column, value, hour) in enumerate(cells):
+        row = (i, "Instrument", "A1", "HK", *[None] * 5, column, action, None, None, value, dt.datetime(2025, 3, 1, hour), "ws", "u", b"")
+        spark.createDataFrame([row], CHANGE_LOG).coalesce(1).write.mode("append").parquet(str(tmp_path / "in/change_log.parquet"))
+        state = instrument_state.run_instrument_state(
+            spark, str(tmp_path / "in"), *(str(tmp_path / p) for p in ("state", "cells", "ckpt")), buckets=2)
+        want = latest_versions(replay(spark.read.schema(CHANGE_LOG).parquet(str(tmp_path / "in/change_log.parquet")), INSTRUMENT).versions)
+        assert _rows(state.select(*want.columns)) == _rows(want)
+
+
 def test_job_functions_for_streams(spark, small):
     assert jobs.streaming_queue_totals(spark, small).columns == ["subaccountid", "orders", "cash_abs", "qty_abs"]
