@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote and no longer reads."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder name in the session's shared checkpoint folder; what was written there is removed at the end."""
@@ -43,8 +49,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        fs, p, _ = _hadoop_fs(spark, path)
-        fs.delete(p, True)
+        remove_own(spark, path)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
