@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS = 500             # texts whose ids are held together
-REMEMBERED = 1 << 19   # words, stretches and pairs of pieces that are remembered
+REMEMBERED = 1 << 17   # words and stretches that are remembered, and a fourth of the pairs of pieces
 LONG = 64              # characters from which on a word or stretch is not
 SPACE = "▁"       # how pieces write a space
 
@@ -153,7 +153,7 @@ class Pieces(dict):
         for known in (self, self.stretches):
             if len(known) > REMEMBERED:
                 known.clear()
-        if self.pairs > REMEMBERED:
+        if self.pairs > 4 * REMEMBERED:
             self.follows.clear()
             self.pairs = 0
         text = self.library.normalize(text)
