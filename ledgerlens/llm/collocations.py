@@ -36,7 +36,8 @@ from ledgerlens.llm.bits import bit_set, holds
 from ledgerlens.llm.components import saved, split_join
 
 SCALE = 2_000_000   # the score of a phrase whose parts never stand alone is half of this
-STRETCH = 1 << 23   # bytes of text that are counted together
+ROWS = 500           # texts that are joined before they are counted
+STRETCH = 1 << 21    # bytes of text that are counted together
 ROTATE = 21         # bits by which each further word's hash is turned
 
 # Capitals become small, marks that end a piece become line ends, tabs become spaces.
@@ -121,7 +122,7 @@ def counted(texts: DataFrame, size: int, least: int, near: Broadcast | None = No
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = [None if s is None else s.value for s in sets]
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             for lang in pc.unique(batch.column("lang")):
                 texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text").cast(pa.binary())
                 for part in _stretches(b"\n".join(t.as_py() for t in texts).translate(LETTERS)):
