@@ -11,6 +11,9 @@ Runs of ``run`` consecutive sentences, or of more where these are too short to
 tell a passage from chance, are hashed and the hashes are joined over all
 documents.  The first place of a run, by document id and position, stays;
 sentences covered by the same run anywhere else go.
+
+Most runs occur once.  One short hash of every run is counted first; only runs whose
+hash occurs again travel with their document and place.
 """
 
 from __future__ import annotations
@@ -20,15 +23,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.components import split_join
+from ledgerlens.llm.bits import bit_set, holds
+from ledgerlens.llm.components import saved, split_join
 
 RUN = 3          # sentences of one run, at least
 MIN_WORDS = 10   # runs with fewer words repeat by chance,
 MIN_BYTES = 60   # unless they have so many bytes, as in text without spaces
+ROWS = 500       # texts whose runs are held together
 WINDOW = 8       # neighbouring words of which one begins a new piece
 
 # A number per byte, none for white space; a word's hash is the sum over its bytes.
@@ -88,27 +94,38 @@ def runs_of(words: np.ndarray, sizes: np.ndarray, run: int) -> np.ndarray:
     return np.unique(np.concatenate([(at << 32 | ends)[ends < len(at)], (firsts << 32 | at)[firsts >= 0]]))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes, place and whether the document had the same run before, for every run of every text."""
-    for batch in batches:
-        of, places, hashes, again = [], [], [], []
-        for k, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-            start, end, words = sentences(text or b"")
+def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts, and for every run of each: the text's row, the run's place, its two hashes, and whether the text had it before."""
+    for part in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
+        of, places, hashes, again = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
+        for k, text in enumerate(part.column("text").cast(pa.binary())):
+            text = text.as_py() or b""
+            start, end, words = sentences(text)
             found = runs_of(words, end - start, run)
             one = b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())]) if len(found) else b""
+            own = [xxhash.xxh3_128_digest(one[16 * p:16 * q]) for p, q in zip((found >> 32).tolist(), (found & 0xFFFFFFFF).tolist())]
             seen = set()
-            for p, q in zip((found >> 32).tolist(), (found & 0xFFFFFFFF).tolist()):
-                h = xxhash.xxh3_128_digest(one[16 * p:16 * q])
-                hashes.append(h)
-                again.append(h in seen)
-                seen.add(h)
+            again += [h in seen or seen.add(h) is not None for h in own]
+            hashes += own
             of.append(np.full(len(found), k))
             places.append(found)
-        h = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
-        rows = pa.array(np.concatenate([*of, np.zeros(0, np.int64)]), pa.int64())
+        yield part, np.concatenate(of), np.concatenate(places), np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), np.array(again, bool)
+
+
+def _hashes(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
+    """One hash of every run, and nothing else."""
+    for _, _, _, h, _ in _runs(batches, run):
+        yield pa.RecordBatch.from_arrays([pa.array(h[:, 0])], ["a"])
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], run: int, bits: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Runs that may occur elsewhere too, with document, place and whether the document had the same run before."""
+    for part, of, places, h, again in _runs(batches, run):
+        some = np.flatnonzero(holds(bits.value, h[:, 0].view(np.uint64)))
+        rows = pa.array(of[some])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(h[:, 0]), pa.array(h[:, 1]),
-             pa.array(np.concatenate([*places, np.zeros(0, np.int64)]), pa.int64()), pa.array(again, pa.bool_())],
+            [part.column("doc_id").take(rows), part.column("version").take(rows), pa.array(h[some, 0]), pa.array(h[some, 1]),
+             pa.array(places[some]), pa.array(again[some])],
             ["doc_id", "version", "a", "b", "place", "again"],
         )
 
@@ -141,7 +158,10 @@ def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    runs = rows.mapInArrow(lambda b: _runs(b, run), f"doc_id {kind}, version long, a long, b long, place long, again boolean")
+    often = rows.mapInArrow(lambda b: _hashes(b, run), "a long").groupBy("a").count().where("count > 1")
+    bits = bit_set(often, F.col("a"))
+    runs = saved(rows.mapInArrow(
+        lambda b: _repeated(b, run, bits), f"doc_id {kind}, version long, a long, b long, place long, again boolean"))
     repeated = runs.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = split_join(runs, repeated.select("a", "b", "first"), ["a", "b"]).where("again OR NOT doc_id <=> first")
     gone = later.groupBy(F.col("doc_id").alias("of"), F.col("version").alias("v")).agg(F.collect_set("place").alias("places"))

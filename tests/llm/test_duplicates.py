@@ -136,6 +136,44 @@ def test_repeated_passages_go_from_all_but_the_first_place(spark):
     assert sentence_dedup.without_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def _covering_runs(words: list[int], sizes: list[int], run: int) -> set[tuple[int, int]]:
+    """The shortest run that counts from every sentence on and up to every sentence, by trying all of them."""
+    n = len(words)
+    ahead, back = {}, {}
+    for p in range(n):
+        for q in range(p + run, n + 1):
+            if sum(words[p:q]) >= sentence_dedup.MIN_WORDS or sum(sizes[p:q]) >= sentence_dedup.MIN_BYTES:
+                ahead[p], back[q] = min(q, ahead.get(p, q)), max(p, back.get(q, p))
+    return set(ahead.items()) | {(p, q) for q, p in back.items()}
+
+
+@pytest.mark.parametrize("run", [1, 3])
+def test_passages_against_all_runs(spark, run):
+    """Random texts of few sentences; repeated ids and texts, a longer text and odd ones among them."""
+    rng = random.Random(run)
+    some = [" ".join(rng.choices(WORDS, k=rng.choice([1, 2, 4, 7]))) + rng.choice([".", "!", "\n"]) for _ in range(30)]
+    texts = [" ".join(rng.choices(some, k=rng.randrange(12))) for _ in range(60)]
+    rows = [(i // 2 if i > 50 else i, t) for i, t in enumerate(texts)] + [(70, None), (71, ""), (72, texts[3]), (72, texts[3]), (73, " ".join(texts[:20]))]
+    got = sentence_dedup.without_repeats(spark.createDataFrame([(*r, 0, "") for r in rows], DOCS).repartition(3), run).collect()
+    cut = [(i, t, [x.tolist() for x in sentence_dedup.sentences((t or "").encode())]) for i, t in rows]
+    runs = [(i, t, s, e, [(tuple(t[a:b] for a, b in zip(s[p:q], e[p:q])), p, q)
+                          for p, q in sorted(_covering_runs(w, [b - a for a, b in zip(s, e)], run))]) for i, t, (s, e, w) in cut]
+    first = {}
+    for i, *_, found in runs:
+        for text, *_ in found:
+            first[text] = min(i, first.get(text, i))
+    want = []
+    for i, t, s, e, found in runs:
+        gone, seen = set(), set()
+        for text, p, q in found:
+            if text in seen or first[text] != i:
+                gone |= set(range(p, q))
+            seen.add(text)
+        edges = [0, *s[1:], len(t or "")]
+        want.append((i, len(s), len(gone), t and "".join(t[a:b] for k, (a, b) in enumerate(zip(edges, edges[1:])) if k not in gone or not s)))
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_passages_of_very_short_sentences(spark):
     """Made-up texts of sentences and lines that have one word each."""
     shouts = " ".join(f"{a}{b}!!" for a in "ABCDEFG" for b in "abcde")
