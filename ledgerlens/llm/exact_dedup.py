@@ -33,14 +33,14 @@ ROUTES = 64
 @F.arrow_udf(T.BinaryType())
 def _digest(text: pa.Array) -> pa.Array:
     lower = pc.ascii_lower(text).cast(pa.binary())
-    return pa.array([hashlib.sha256(t).digest() for t in lower.to_pylist()], pa.binary())
+    return pa.array([hashlib.sha256(t.as_py()).digest() for t in lower], pa.binary())
 
 
 @F.arrow_udf(T.BinaryType())
 def _content(text: pa.Array) -> pa.Array:
     codec = pa.Codec("zstd", compression_level=1)
     lower = pc.ascii_lower(text).cast(pa.binary())
-    return pa.array([codec.compress(t, asbytes=True) for t in lower.to_pylist()], pa.binary())
+    return pa.array([codec.compress(t.as_py(), asbytes=True) for t in lower], pa.binary())
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.learning import held_out, sample_ids
 
 WINDOW = 64
+ROWS = 500  # texts that are held together
 HIDDEN = 8
 BATCH = 2048            # windows read side by side
 PER_LANGUAGE = 1000     # documents of one language that are learned from, at most
@@ -173,9 +174,10 @@ def language(text: Column, net: Network | None) -> Column:
     def named(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             p = np.zeros((len(batch), len(net.languages)))
-            texts = batch.cast(pa.binary()).to_pylist()
-            if some := [i for i, t in enumerate(texts) if t]:
-                p[some] = _probabilities([texts[i] for i in some], net)
+            for at in range(0, len(batch), ROWS):
+                texts = batch.slice(at, ROWS).cast(pa.binary()).to_pylist()
+                if some := [i for i, t in enumerate(texts) if t]:
+                    p[[at + i for i in some]] = _probabilities([texts[i] for i in some], net)
             names = pa.array(net.languages).take(pa.array(p.argmax(1)))
             yield pa.StructArray.from_arrays([names.cast(pa.string()), pa.array(np.clip(p.max(1), 0, 1))], ["lang", "score"])
 

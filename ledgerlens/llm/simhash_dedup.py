@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import Forest, connected_components, saved, split_join
 
 BLOCK = 4096      # fingerprints of one variant that are compared together
+PART = 1 << 15    # fingerprints whose variants are made by one task
 FEW = 8           # groups up to this size are compared side by side with others
 SEED = 42
 
@@ -60,8 +61,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4, id_col: str = "doc
 
     @F.arrow_udf("long")
     def of_text(text: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or b"", words_per_shingle) for t in text.cast(pa.binary()).to_pylist()],
-                        pa.int64())
+        return pa.array([fingerprint(t.as_py() or b"", words_per_shingle) for t in text.cast(pa.binary())], pa.int64())
 
     return docs.select(F.col(id_col).alias("doc_id"), of_text(F.col(text_col)).alias("bits"))
 
@@ -124,6 +124,7 @@ def _compared(bits: np.ndarray, block: np.ndarray, starts: np.ndarray, max_bits:
 def near_links(bits: DataFrame, max_bits: int = 4) -> DataFrame:
     """Edges ``(src, dst)`` that connect all distinct values of ``bits`` linked at ``max_bits`` or fewer bits."""
     segments = max(2, max_bits // 2 + 1)
+    bits = bits.repartition(bits.count() // PART + 1, "bits")
     keyed = bits.select(F.explode(_variants(F.col("bits"), segments)).alias("key"), "bits")
     large = keyed.groupBy("key").count().where(F.col("count") > BLOCK).select(
         "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")
