@@ -10,18 +10,24 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, exact_dedup, jobs, language_id, simhash_dedup, source_mix
 from ledgerlens.llm.components import saved
 from ledgerlens.session import state_path
+from ledgerlens.sources.sinks import remove_own
+
+
+FEW_COPIES = 50_000  # names of so many rows, some 10 MB, are sent to every task
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose text has a language; null texts and texts without a letter go.
 
-    Where no language can be learned, every text with a letter stays.
+    Where no language can be learned, every text with a letter stays.  Repeated
+    rows stay, an empty table stays empty, and columns of any name are kept.
     """
     net = language_id.learn(docs)
     if net is None:
@@ -30,43 +36,78 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 
-def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` beside the decision on each, as ``d`` and ``k``."""
-    return docs.alias("d").join(decisions.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
+def _named(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells all rows apart, also those with equal ids, and that column's name.
+
+    Rows of a stored table are named by file and place, so its texts need not
+    be stored again; any other table is stored first.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    try:
+        return docs.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index")), name
+    except AnalysisException:  # not read from files
+        return saved(docs.withColumn(name, F.struct(F.monotonically_increasing_id().alias("n")))), name
+
 
+def _without(rows: DataFrame, name: str, copies: DataFrame) -> DataFrame:
+    """The rows whose name is not in the struct column ``doc_id`` of ``copies``.
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number for every row, which tells rows with equal ids apart."""
-    return saved(docs.withColumn("row", F.monotonically_increasing_id()))
+    A few copies go to every task, which leaves the texts where they are; more
+    are joined by a shuffle.
+    """
+    gone = saved(copies.select(F.col("doc_id.row").alias(name)))
+    return rows.join(F.broadcast(gone) if gone.count() <= FEW_COPIES else gone, name, "left_anti").drop(name)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of every group of equal texts."""
-    rows = _numbered(docs)
-    groups = exact_dedup.duplicate_groups(rows.withColumn("key", F.struct("doc_id", "row")), id_col="key")
-    return rows.join(groups.where("kept").select("doc_id.row"), "row", "left_semi").select(docs.columns)
+    """One document of every group of equal texts, the one with the largest id.
+
+    Null texts count as empty, so one of all null and empty texts stays.  Rows
+    that repeat an id and its text count as copies too.  An empty table stays
+    empty; columns of any name are kept as they are.
+    """
+    rows, name = _named(docs)
+    groups = exact_dedup.duplicate_groups(rows.select(F.struct("doc_id", F.col(name).alias("row")).alias("key"), "text"), id_col="key")
+    return _without(rows, name, groups.where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that of the least id, of every group with fingerprints 4 or fewer bits apart."""
-    rows = _numbered(docs)
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")  # a row without an id comes last
-    groups = simhash_dedup.near_duplicates(rows.withColumn("key", key), words_per_shingle=4, max_bits=4, id_col="key")
-    return rows.join(groups.where("doc_id <=> component_id").select("doc_id.row"), "row", "left_semi").select(docs.columns)
+    """One document, that of the least id, of every group with fingerprints 4 or fewer bits apart.
+
+    Texts without words, null ones too, share a fingerprint, so one of them
+    stays; so does one of repeated rows.  A row without an id stays only when no
+    row of its group has one.  An empty table stays empty; columns of any name
+    are kept as they are.
+    """
+    rows, name = _named(docs)
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col(name).alias("row"))
+    groups = simhash_dedup.near_duplicates(rows.select(key.alias("key"), "text"), words_per_shingle=4, max_bits=4, id_col="key")
+    return _without(rows, name, groups.where("NOT doc_id <=> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix takes them: left out, once, or up to three times.
 
-    A document that the mix takes in part counts as taken from half of its words on.
+    A document that the mix takes in part counts as taken from half of its words
+    on.  Texts without words, null ones too, have nothing to take and go.
+    Documents without a source form a source of their own, and rows that share
+    an id are taken equally often.  An empty table stays empty; columns of any
+    name are kept as they are.
     """
     times = source_mix.mix(docs).selectExpr("doc_id", "CAST(round(taken / greatest(size, 1)) AS INT) AS times").where("times > 0")
     times = times.groupBy("doc_id").agg(F.max("times").alias("times"))
-    return _decided(docs, times).selectExpr("explode(array_repeat(struct(d.*), k.times)) AS row").select("row.*")
+    both = docs.alias("d").join(times.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
+    return both.selectExpr("explode(array_repeat(struct(d.*), k.times)) AS taken").select("taken.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the token ids of every document."""
+    """``doc_id``, ``n_tokens`` and the token ids of every document.
+
+    Null and empty texts have no tokens; repeated rows stay, an empty table gives
+    an empty result, and other columns are left out.
+    """
     return byte_bpe.encode(docs, jobs.token_ranks()).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
@@ -80,10 +121,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """The stages applied to ``documents`` in order."""
+    """The stages applied to ``documents`` in order; only the last one's result stays stored."""
     folder = state_path(spark, f"corpus-{uuid.uuid4().hex}")
-    docs = jobs.documents(spark, tables)
+    docs, before = jobs.documents(spark, tables), None
     for name, stage in STAGES:
         stage(spark, docs, tables).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            remove_own(spark, before)
+        before = f"{folder}/{name}"
     return docs
