@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import balances, explanations, history, reasons, reconciliation, reports, tables, targets
+from ledgerlens.plans import balances, controls, explanations, history, holdings, reasons, reconciliation, reports, tables, targets
 from ledgerlens.plans.reconciliation import DEFAULT_DATES
 from ledgerlens.session import state_path
 from ledgerlens.sources.catalog import ParquetCatalog, Sides, two_database_read as read_two_sides
@@ -86,6 +86,21 @@ def missing_posting_candidates(spark: SparkSession, root: str) -> DataFrame:
     return explanations.missing_posting_candidates(_sides(spark, root))
 
 
+def cutoff_date_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Mismatches where the target shows the source's balance of an earlier or later date."""
+    return explanations.cutoff_date_gaps(_sides(spark, root))
+
+
+def movement_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """How many source movements are reconciled, and why the others are not."""
+    return controls.movement_control_totals(_sides(spark, root))
+
+
+def month_end_holdings_value(spark: SparkSession, root: str) -> DataFrame:
+    """Clients' securities at the month ends of 2023 to 2025, at that day's prices."""
+    return holdings.holdings_value(_cat(spark, root), holdings.month_ends(2023, 2025))
+
+
 def position_break_value(spark: SparkSession, root: str) -> DataFrame:
     """Ledger position breaks, valued at the as-at date's price."""
     return explanations.position_break_value(_sides(spark, root))
@@ -249,6 +264,11 @@ def history_rejects(spark: SparkSession, root: str) -> DataFrame:
     return history.history_rejects(_cat(spark, root))
 
 
+def log_cell_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How many cells of the change log reached a version, and why the others did not."""
+    return controls.log_cell_outcomes(_cat(spark, root))
+
+
 def latest_instrument_versions(spark: SparkSession, root: str) -> DataFrame:
     return history.latest_instrument_versions(_cat(spark, root))
 

@@ -95,7 +95,14 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def lookup_by_key(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys``: once per row, however often a key repeats."""
+    """Rows of ``df`` whose key is in ``keys``: once per row, however often a key repeats.
+
+    The least and greatest key are found first and go to the scan as a range, so
+    that a stored table's files and row groups outside it are skipped.
+    """
+    ends = keys.agg(*[end(name) for name in key for end in (F.min, F.max)]).first()
+    for name, low, high in zip(key, ends[::2], ends[1::2]):
+        df = df.where(F.col(name).between(_constant(low), _constant(high)))
     return df.join(keys.select(*key), list(key), "left_semi")
 
 
@@ -117,6 +124,32 @@ def page(df: DataFrame, order: Sequence[Column], skip: int, take: int) -> DataFr
     return numbered.select((F.col("_pos") + F.lit(skip)).cast("long").alias("position"), *cols)
 
 
+def deep_page(df: DataFrame, order: Sequence[Column], skip: int, take: int, ranges: Sequence[Column]) -> DataFrame:
+    """``page`` for any depth: rows are counted per range first, and only the ranges that hold the page are sorted.
+
+    ``ranges`` go from coarse to fine, such as a time's day, hour and minute.
+    Each must never decrease along ``order``, nulls first.  What one task sorts is
+    bounded by the rows of the finest range and the page, not by ``skip``.
+    """
+    passed = 0
+    for part in ranges:
+        counts = df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+        end = F.sum("_rows").over(Window.orderBy(F.asc_nulls_first("_part")))
+        holding = counts.withColumn("_start", end - F.col("_rows")).where(
+            (F.col("_start") < skip - passed + take) & (F.col("_start") + F.col("_rows") > skip - passed))
+        found = holding.agg(
+            F.min("_start").alias("start"), F.min("_part").alias("low"), F.max("_part").alias("high"),
+            F.bool_or(F.col("_part").isNull()).alias("nulls"),
+        ).first()
+        if found.start is None:  # the page lies behind the last row
+            return df.limit(0).select(F.lit(None).cast("long").alias("position"), *df.columns)
+        within = F.lit(False) if found.low is None else part.between(_constant(found.low), _constant(found.high))
+        df = df.where(within | part.isNull() if found.nulls else within)
+        passed += found.start
+    rest = page(df, order, skip - passed, take)
+    return rest.withColumn("position", F.col("position") + F.lit(passed).cast("long"))
+
+
 def count_rows(df: DataFrame, condition: Column) -> DataFrame:
     """Row count and the count of rows meeting ``condition`` (unknown not counted)."""
     return df.agg(

@@ -53,11 +53,14 @@ class ReplaySpec:
     ``hour``): finer chunks spread a busy key over more tasks.  With
     ``materialize`` the per-chunk state is checkpointed to the session's
     checkpoint folder, so it is computed once and survives executor loss.
+
+    ``key`` names the log column that holds a row's key, or several: ``logkey``
+    is then a struct of them, and one code in two markets has two histories.
     """
 
     table: str
     schema: T.StructType
-    key: str = "tablekey1"
+    key: str | tuple[str, ...] = "tablekey1"
     chunk: str = "day"
     materialize: bool = True
 
@@ -75,12 +78,15 @@ class Replayed:
     change_sets: DataFrame
 
 
-def log_cells(log: DataFrame, key: str = "tablekey1") -> DataFrame:
-    """Trimmed log cells with a non-empty key and the column name in lower camel case."""
+def log_cells(log: DataFrame, key: str | tuple[str, ...] = "tablekey1") -> DataFrame:
+    """Trimmed log cells with a non-empty key and the column name in lower camel case.
+
+    Of several key columns the first must not be empty; in the others, null is an empty text.
+    """
     trimmed = trim_strings(log.drop("timestamp") if "timestamp" in log.columns else log)
-    return trimmed.withColumn("logkey", F.col(key)).where(F.col("logkey") != "").withColumn(
-        "column", lower_camel_case("logcolumn")
-    )
+    first, *others = [key] if isinstance(key, str) else key
+    logkey = F.struct(first, *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in others]) if others else F.col(first)
+    return trimmed.where(F.col(first) != "").withColumn("logkey", logkey).withColumn("column", lower_camel_case("logcolumn"))
 
 
 def cell_column(name: str) -> str:
@@ -179,8 +185,13 @@ def _chunk_of(ts: Column, chunk: str) -> Column:
     raise ValueError(f"chunk must be 'day' or 'hour', got {chunk!r}")
 
 
-def _scan(sets: DataFrame, spec: ReplaySpec, scratch: str | None) -> DataFrame:
-    """Epochs, base status and carried values for every change set (two-level scan)."""
+def _scan(sets: DataFrame, spec: ReplaySpec, scratch: str | None, base: DataFrame | None = None) -> DataFrame:
+    """Epochs, base status and carried values for every change set (two-level scan).
+
+    ``base`` holds what keys were before the first of ``sets``: whether their
+    latest INSERT was accepted (``_accepted``, null without one) and their
+    values, named ``_was_<column>``.
+    """
     carried = [c for c in spec.columns if c not in STAMP_COLUMNS and c in sets.columns]
     is_ins = F.col("logaction") == INSERT
     sets = sets.withColumn("_rank", F.when(is_ins, 0).otherwise(1)).withColumn(
@@ -237,13 +248,20 @@ def _scan(sets: DataFrame, spec: ReplaySpec, scratch: str | None) -> DataFrame:
     leading = F.col("_ins") == 0
     epochs = F.col("_ins_before") + F.col("_ins")
     base_ok = F.when(leading, F.col("_base_in")).otherwise(F.col("_base_ok"))
+    no_insert = epochs == 0
+    earlier = {c: "" for c in carried}
+    if base is not None:
+        both = both.join(base, "logkey", "left")
+        base_ok = F.when(no_insert, F.col("_accepted")).otherwise(base_ok)
+        no_insert = no_insert & F.col("_accepted").isNull()
+        earlier = {c: f", CASE WHEN _ins_before = 0 THEN `_was_{c}` END" for c in carried}
     is_upd = F.col("logaction") == UPDATE
     error = (
         F.when(F.col("bad"), F.lit(BAD_VALUE))
-        .when(is_upd & (epochs == 0), F.lit(ORPHAN_UPDATE))
+        .when(is_upd & no_insert, F.lit(ORPHAN_UPDATE))
         .when(is_upd & ~F.coalesce(base_ok, F.lit(False)), F.lit(FAILED_BASE))
     )
-    values = [F.expr(f"CASE WHEN _ins = 0 THEN coalesce(`{c}`, `_in_{c}`) ELSE `{c}` END AS `{c}`") for c in carried]
+    values = [F.expr(f"CASE WHEN _ins = 0 THEN coalesce(`{c}`, `_in_{c}`{earlier[c]}) ELSE `{c}` END AS `{c}`") for c in carried]
     return both.select(*CHANGE_SET, "first_seqno", "_stamp", error.alias("error"), *values)
 
 
@@ -273,7 +291,10 @@ def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None, carry:
     ``scratch`` names a new folder for the per-chunk state, in place of a
     checkpoint; the caller may remove it once the results are stored.
     """
-    settled = _scan(_change_sets(log, spec, carry), spec, scratch)
+    return _replayed(_scan(_change_sets(log, spec, carry), spec, scratch), spec, carry)
+
+
+def _replayed(settled: DataFrame, spec: ReplaySpec, carry: Sequence[str] | None = None) -> Replayed:
     stamps = {
         "date": day_of(F.col("logdatetime")),
         "logdatetime": F.col("logdatetime"),
@@ -289,6 +310,39 @@ def replay(log: DataFrame, spec: ReplaySpec, scratch: str | None = None, carry:
     return Replayed(versions=versions, rejects=_rejects(settled, spec), change_sets=settled)
 
 
+def late_keys(late: DataFrame, spec: ReplaySpec) -> DataFrame:
+    """``(logkey, since)``: the keys that late log rows touch, and the earliest change time among these rows."""
+    wanted = late.where((F.col("logtable") == spec.table) & F.col("logaction").isin(INSERT, UPDATE))
+    return log_cells(wanted, spec.key).groupBy("logkey").agg(F.min("logdatetime").alias("since"))
+
+
+def replay_late(
+    log: DataFrame, late: DataFrame, versions: DataFrame, rejects: DataFrame, spec: ReplaySpec, scratch: str | None = None
+) -> Replayed:
+    """What late rows make of the keys they touch, from their earliest change time on.
+
+    ``log`` includes the ``late`` rows; ``versions`` and ``rejects`` are the whole
+    results of an earlier replay.  Nothing before a key's first late row can
+    change, so each key starts from its stored version of that time, and only
+    its later change sets are read again.  The result takes the place of all
+    stored rows of these keys at or after that time.
+    """
+    touched = late_keys(late, spec)
+    first = touched.agg(F.min("since")).first()[0]  # a constant, so that the scan skips older files
+    recent = log.where(F.lit(False) if first is None else F.col("logdatetime") >= moment(first))
+    wanted = recent.where((F.col("logtable") == spec.table) & F.col("logaction").isin(INSERT, UPDATE))
+    cells = log_cells(wanted, spec.key).join(touched, "logkey").where(F.col("logdatetime") >= F.col("since"))
+
+    before = versions.join(touched, "logkey").where(F.col("logdatetime") < F.col("since"))
+    refused = rejects.join(touched, "logkey").where((F.col("logdatetime") < F.col("since")) & (F.col("phase") == INSERT))
+    inserts = before.where(F.col("logaction") == INSERT).select("logkey", "logdatetime", F.lit(True).alias("ok")).unionByName(
+        refused.select("logkey", "logdatetime", F.lit(False).alias("ok")))
+    values = latest_versions(before).select(
+        "logkey", *[F.col(c).alias(f"_was_{c}") for c in spec.columns if c not in STAMP_COLUMNS])
+    base = inserts.groupBy("logkey").agg(F.max_by("ok", "logdatetime").alias("_accepted")).join(values, "logkey", "left")
+    return _replayed(_scan(typed_change_sets(cells.drop("since"), spec), spec, scratch, base), spec)
+
+
 def latest_versions(versions: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Each key's latest version (UPDATE after INSERT at equal times), optionally at or before ``as_of``.
 

@@ -51,22 +51,34 @@ def position_closing_as_at(movements: DataFrame, as_at: dt.date | str) -> DataFr
     return closing_as_at(movements, POSITION_GRAIN, as_at)
 
 
+def date_array(dates: Sequence[dt.date]) -> F.Column:
+    return F.array(*[_as_date(d) for d in sorted(set(dates))])
+
+
+def first_from(days: F.Column, day: F.Column) -> F.Column:
+    """Place, from 0, of the first of ``days`` that is not before ``day``."""
+    return F.size(F.filter(days, lambda d: d < day))
+
+
+def days_held(days: F.Column, place: str, key: Sequence[str]) -> F.Column:
+    """The ``days`` on which a row of ``key`` holds: from its place up to that of the key's next row."""
+    until = F.coalesce(F.lead(place).over(Window.partitionBy(*key).orderBy(place)), F.size(days))
+    return F.slice(days, F.col(place) + 1, until - F.col(place))
+
+
 def closing_on_dates(movements: DataFrame, grain: tuple[str, ...], dates: Sequence[dt.date]) -> DataFrame:
     """``closing_as_at`` for each of ``dates`` from one pass over the movements, with the date as ``asatdate``.
 
     Movements are summed between one date and the next; running sums of these,
     one row per date at most, give the closing amounts.
     """
-    days = F.array(*[_as_date(d) for d in sorted(set(dates))])
-    place = F.size(F.filter(days, lambda day: day < F.col("movedate")))
+    days = date_array(dates)
     kept = movements.where((F.col("accountnature") == "client") & (F.col("movedate") <= _as_date(max(dates))))
-    sums = kept.groupBy(*grain, place.alias("_at")).agg(F.sum("amount").alias("_sum"))
+    sums = kept.groupBy(*grain, first_from(days, F.col("movedate")).alias("_at")).agg(F.sum("amount").alias("_sum"))
     in_order = Window.partitionBy(*grain).orderBy("_at")
     total = F.coalesce(F.sum("_sum").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast(DEC)
-    until = F.coalesce(F.lead("_at").over(in_order), F.size(days))  # the amount stays until the next movement
-    return sums.select(*grain, total.alias("asat"), "_at", until.alias("_until")).select(
-        F.explode(F.slice(days, F.col("_at") + 1, F.col("_until") - F.col("_at"))).alias("asatdate"), *grain, "asat"
-    )
+    held = sums.select(*grain, total.alias("asat"), days_held(days, "_at", grain).alias("_days"))
+    return held.select(F.explode("_days").alias("asatdate"), *grain, "asat")
 
 
 def eligible_source_clients(closing: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ instrument had on the as-at date.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import moment
@@ -23,10 +24,13 @@ from ledgerlens.plans.reconciliation import (
 from ledgerlens.schemas import DEC
 from ledgerlens.sources.catalog import Catalog, Sides
 
-POSTING_COLUMNS = (
-    "domain", "balancetype", "clntcode", "accounts", "ccy", "instrument", "marketid", "balance", "ttl_balance", "movedate",
-    "amount", "copies",
-)
+MISMATCH_COLUMNS = ("domain", "balancetype", "clntcode", "accounts", "ccy", "instrument", "marketid", "balance", "ttl_balance")
+
+
+def _account_rows(accounts: DataFrame) -> DataFrame:
+    """How many equal account rows a client has: its balance counts every movement as often."""
+    return accounts.groupBy(F.col("accountcode").alias("clntcode"), F.col("defaulttradingacc").alias("accounts")).agg(
+        F.count(F.lit(1)).cast("decimal(9,0)").alias("_times"))
 
 
 def _explaining_movements(mismatches: DataFrame, movements: DataFrame, accounts: DataFrame, summed_by: dict[str, str]) -> DataFrame:
@@ -38,11 +42,9 @@ def _explaining_movements(mismatches: DataFrame, movements: DataFrame, accounts:
     ``summed_by`` pairs the columns of a mismatch with those of the movements
     that its balance sums.
     """
-    times = accounts.groupBy(F.col("accountcode").alias("clntcode"), F.col("defaulttradingacc").alias("accounts")).agg(
-        F.count(F.lit(1)).cast("decimal(10,0)").alias("_times"))
     own = mismatches.columns
     shares = F.array_distinct(F.array(F.col("balance") - F.col("ttl_balance"), F.col("balance") + F.col("ttl_balance")))
-    wanted = mismatches.join(times, ["clntcode", "accounts"]).select(*own, "_times", F.explode(shares).alias("_share"))
+    wanted = mismatches.join(_account_rows(accounts), ["clntcode", "accounts"]).select(*own, "_times", F.explode(shares).alias("_share"))
     amount = (F.col("_share") / F.col("_times")).try_cast(DEC)
     wanted = wanted.withColumn("_amount", amount).where(F.col("_amount") * F.col("_times") == F.col("_share"))
     moved = movements.select(*[F.col(m).alias(f"_m{i}") for i, m in enumerate(summed_by.values())], "movedate", "amount")
@@ -50,32 +52,80 @@ def _explaining_movements(mismatches: DataFrame, movements: DataFrame, accounts:
     return moved.join(wanted, same).groupBy(*own, "movedate", "amount").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def missing_posting_candidates(sides: Sides, dates: RunDates = DEFAULT_DATES, balance_types: Sequence[str] = BALANCE_TYPES) -> DataFrame:
-    """For each mismatched balance, the single source movements whose absence from the target would explain it.
+def _agreeing_dates(
+    mismatches: DataFrame, movements: DataFrame, accounts: DataFrame, summed_by: dict[str, str], as_at: dt.date
+) -> DataFrame:
+    """The date nearest to ``as_at`` whose closing balance is the target's, for each mismatch that has one.
 
-    One row per mismatch and distinct date and amount; ``copies`` movements have
-    both.  A movement can explain several accounts of its client.
+    Movements are summed per day before running sums give each day's closing
+    balance, so a busy balance has one row per day at most.
+    """
+    own, grain = mismatches.columns, list(summed_by.values())
+    daily = movements.groupBy(*grain, "movedate").agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy(*grain)
+    so_far = whole.orderBy("movedate").rowsBetween(Window.unboundedPreceding, 0)
+    closing = daily.select(
+        *[F.col(m).alias(f"_m{i}") for i, m in enumerate(grain)], F.col("movedate").alias("target_date"),
+        F.coalesce(F.sum("_sum").over(so_far), F.lit(0)).cast(DEC).alias("_closing"),
+        F.sum("_rows").over(so_far).alias("_then"),
+        F.coalesce(F.sum(F.when(F.col("movedate") <= F.lit(as_at), F.col("_rows"))).over(whole), F.lit(0)).alias("_now"),
+    )
+    wanted = mismatches.join(_account_rows(accounts), ["clntcode", "accounts"])
+    same = [wanted[c] == closing[f"_m{i}"] for i, c in enumerate(summed_by)]
+    agreeing = closing.join(wanted, [*same, F.abs(F.col("_closing") * F.col("_times")) == F.abs(F.col("ttl_balance"))])
+    distance = F.struct(F.abs(F.datediff("target_date", F.lit(as_at))), "target_date")
+    nearest = agreeing.groupBy(*own).agg(F.min_by(F.struct("target_date", "_then", "_now"), distance).alias("_at"))
+    return nearest.select(*own, "_at.target_date", F.abs(F.col("_at._then") - F.col("_at._now")).alias("movements"))
+
+
+def _per_domain(
+    sides: Sides, dates: RunDates, balance_types: Sequence[str], until: dt.date | None,
+    explain: Callable[[DataFrame, DataFrame, DataFrame, dict[str, str]], DataFrame],
+) -> DataFrame:
+    """``explain`` applied to the mismatches of cash and of positions, each with the movements that its balances sum.
+
+    With ``until``, later movements are left out.
     """
     s, none, accounts = sides.source, F.lit(None).cast("string"), source_account_map(sides)
     comparable = (F.col("status") == MISMATCH) & F.col("accounts").isNotNull() & F.col("balance").isNotNull() & F.col("ttl_balance").isNotNull()
 
     def summed(movements: DataFrame) -> DataFrame:
-        """The movements that closing balances of the as-at date sum, with trimmed client codes."""
-        until = (F.col("accountnature") == "client") & (F.col("movedate") <= F.lit(dates.as_at)) & F.col("balancetype").isin(list(balance_types))
-        return balances.eligible_source_clients(movements.where(until))
+        """The movements that closing balances sum, with trimmed client codes."""
+        kept = movements.where((F.col("accountnature") == "client") & F.col("balancetype").isin(list(balance_types)))
+        return balances.eligible_source_clients(kept if until is None else kept.where(F.col("movedate") <= F.lit(until)))
 
     cash = reconcile_cash(sides, balance_types, dates, explain=False).where(comparable).select(
         "balancetype", "clntcode", "accounts", "ccy", "balance", "ttl_balance", "source_ccy")
-    cash = _explaining_movements(cash, summed(s.read("cash_movements")), accounts, {
+    cash = explain(cash, summed(s.read("cash_movements")), accounts, {
         "balancetype": "balancetype", "clntcode": "clntcode", "source_ccy": "ccy"})
     positions = reconcile_positions(sides, balance_types, dates, explain=False).where(comparable).select(
         "balancetype", "clntcode", "accounts", "instrument", "marketid", "balance", "ttl_balance", "source_instrument")
     mapped = balances.map_markets(summed(s.read("position_movements")), s.read("market_map"))
-    positions = _explaining_movements(positions, mapped, accounts, {
+    positions = explain(positions, mapped, accounts, {
         "balancetype": "balancetype", "clntcode": "clntcode", "marketid": "marketid", "source_instrument": "instrument"})
     cash = cash.withColumns({"domain": F.lit("Cash"), "instrument": none, "marketid": none})
     positions = positions.withColumns({"domain": F.lit("Instrument"), "ccy": none})
-    return cash.select(*POSTING_COLUMNS).unionByName(positions.select(*POSTING_COLUMNS))
+    return cash.drop("source_ccy").unionByName(positions.drop("source_instrument"))
+
+
+def missing_posting_candidates(sides: Sides, dates: RunDates = DEFAULT_DATES, balance_types: Sequence[str] = BALANCE_TYPES) -> DataFrame:
+    """For each mismatched balance, the single source movements whose absence from the target would explain it.
+
+    One row per mismatch and distinct date and amount; ``copies`` movements have
+    both.  A movement can explain several accounts of its client.
+    """
+    return _per_domain(sides, dates, balance_types, dates.as_at, _explaining_movements).select(
+        *MISMATCH_COLUMNS, "movedate", "amount", "copies")
+
+
+def cutoff_date_gaps(sides: Sides, dates: RunDates = DEFAULT_DATES, balance_types: Sequence[str] = BALANCE_TYPES) -> DataFrame:
+    """Mismatches where the target shows the source's closing balance of another date: it runs behind or ahead.
+
+    ``target_date`` is the agreeing date nearest to the as-at date, the earlier
+    one at a tie; ``movements`` is how many movements lie between the two.
+    """
+    return _per_domain(sides, dates, balance_types, None, partial(_agreeing_dates, as_at=dates.as_at)).select(
+        *MISMATCH_COLUMNS, "target_date", "movements")
 
 
 def prices_on(catalog: Catalog, day: dt.date) -> DataFrame:

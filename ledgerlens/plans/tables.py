@@ -135,7 +135,9 @@ def page_orders(catalog: Catalog, skip: int = 1000, take: int = 100) -> DataFram
     orders = catalog.read("queued_orders")
     first = ["mqdatetime", "hostname", "orderrefid"]
     order = [F.col(c).asc_nulls_first() for c in first + [c for c in orders.columns if c not in first]]
-    return filters.page(orders, order, skip, take)
+    # The day, hour and minute of the order time as text: no time zone comes in.
+    ranges = [F.substring(F.col("mqdatetime").cast("string"), 1, n) for n in (10, 13, 16)]
+    return filters.deep_page(orders, order, skip, take, ranges)
 
 
 # Bulk edits with a condition (no input rows to build).

@@ -6,6 +6,7 @@ The functions in ``ledgerlens.jobs`` return DataFrames; these write them:
   type, replacing only the partitions of the run (dynamic overwrite);
 * version histories are a full refresh, with rejected change sets in a
   reject table partitioned by logged table and phase, written only when any;
+* late log rows are worked into a stored history without replaying the rest of it;
 * checked version rows go to the version table, failing rows with their
   problems to a reject table;
 * unreadable order deltas go to a quarantine table;
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.values import moment as constant
 from ledgerlens.operators import edits
-from ledgerlens.operators.replay import latest_versions
+from ledgerlens.operators.replay import late_keys, latest_versions, replay, replay_late
 from ledgerlens.plans import history, reasons, reports
 from ledgerlens.plans.reconciliation import DEFAULT_DATES, RunDates
 from ledgerlens.sources import sinks
@@ -55,6 +56,49 @@ def store_history(catalog: Catalog, table: str, versions_path: str, rejects_path
         return sinks.write_when_any(out.rejects, rejects_path, {"logtable": table}, ["phase"])
 
 
+def store_history_snapshot(log: DataFrame, table: str, path: str) -> None:
+    """Versions and rejects of ``table`` as snapshot tables under ``path``, which ``restate_history`` keeps up to date."""
+    with sinks.scratch_folder(log.sparkSession) as scratch:
+        out = replay(log, history.spec_for(table), scratch)
+        sinks.commit_snapshot(out.versions, f"{path}/versions")
+        sinks.commit_snapshot(out.rejects, f"{path}/rejects")
+
+
+def restate_history(log: DataFrame, late: DataFrame, table: str, path: str) -> DataFrame:
+    """Work ``late`` rows of the change log into the stored history under ``path``; list the versions they affect.
+
+    ``log`` is the whole log, late rows included.  Only keys with late rows are
+    replayed, each from its first late change time on; all other rows are copied
+    into the new snapshot as they are.  The stored tables then equal a full
+    rebuild.  Nothing before a late row changes, so a run that stopped between
+    the two commits can simply be repeated.
+
+    Returns one row per affected version: ``added``, ``removed`` or ``changed``.
+    """
+    spark, spec = log.sparkSession, history.spec_for(table)
+    versions, rejects = (sinks.read_snapshot(spark, f"{path}/{name}") for name in ("versions", "rejects"))
+    touched = late_keys(late, spec)
+    from_then_on = F.col("logdatetime") >= F.col("since")
+
+    def untouched(stored: DataFrame) -> DataFrame:
+        marked = stored.join(touched, "logkey", "left")
+        return marked.where(~F.coalesce(from_then_on, F.lit(False))).select(stored.columns)
+
+    with sinks.scratch_folder(spark) as scratch:
+        out = replay_late(log, late, versions, rejects, spec, scratch)
+        sinks.commit_snapshot(untouched(versions).unionByName(out.versions), f"{path}/versions")
+        sinks.commit_snapshot(untouched(rejects).unionByName(out.rejects), f"{path}/rejects")
+    key = ["logkey", "logaction", "logdatetime"]
+    others = F.struct(*[c for c in versions.columns if c not in key])
+    before, after = (
+        v.join(touched, "logkey").where(from_then_on).select(*key, others.alias(name))
+        for v, name in ((versions, "before"), (sinks.read_snapshot(spark, f"{path}/versions"), "after"))
+    )
+    effect = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    both = before.join(after, key, "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    return both.select("logkey", "logaction", "logdatetime", effect.alias("effect"))
+
+
 def store_latest(versions: DataFrame, path: str, moment: dt.datetime | None = None) -> None:
     """Replace the table of current rows: each key's whole latest version in ``versions``, a stored version table.
 
