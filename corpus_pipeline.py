@@ -90,13 +90,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mix takes them: left out, once, or up to three times.
 
-    A document that the mix takes in part counts as taken from half of its words
-    on.  Texts without words, null ones too, have nothing to take and go.
+    A document that the mix takes in part stays whole with that part as its
+    chance, drawn from its id, so that a source's words stay near its target.
+    Texts without words, null ones too, have nothing to take and go.
     Documents without a source form a source of their own, and rows that share
     an id are taken equally often.  An empty table stays empty; columns of any
     name are kept as they are.
     """
-    times = source_mix.mix(docs).selectExpr("doc_id", "CAST(round(taken / greatest(size, 1)) AS INT) AS times").where("times > 0")
+    draw = "pmod(xxhash64(doc_id, 'draw'), 1000003) / 1000003D"
+    times = source_mix.mix(docs).selectExpr("doc_id", f"CAST(floor(taken / greatest(size, 1) + {draw}) AS INT) AS times").where("times > 0")
     times = times.groupBy("doc_id").agg(F.max("times").alias("times"))
     both = docs.alias("d").join(times.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
     return both.selectExpr("explode(array_repeat(struct(d.*), k.times)) AS taken").select("taken.*")
