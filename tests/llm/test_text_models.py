@@ -72,6 +72,33 @@ def test_a_mix_meets_its_targets(spark, monkeypatch, rows):
     assert source_mix.mix(_docs(spark, [])).count() == 0
 
 
+def test_blocks_are_chosen_by_seed(spark, monkeypatch):
+    """Where no source is small, blocks have their full size, lie across documents and follow the seed."""
+    monkeypatch.setattr(source_mix, "LEAST_BLOCKS", 20)
+    rng = random.Random(8)
+    sizes = [rng.randrange(0, 400) for _ in range(60)]
+    got = {r.doc_id: r for r in source_mix.mix(_docs(spark, ["w " * n for n in sizes], source=["a", "b", "c"] * 20)).collect()}
+    targets = source_mix.targets(np.array([sum(sizes[k::3]) for k in range(3)]), np.array([5.0, 2, 1]), 3)
+    block = source_mix.block_size(targets)
+    assert block == source_mix.BLOCK_WORDS
+    for k in range(3):
+        own = [got[i] for i in range(k, 60, 3)]
+        assert own[0].target == pytest.approx(targets[k]) and abs(sum(r.taken for r in own) - targets[k]) <= 1.5 * block
+        assert all(r.taken <= 3 * r.size for r in own)
+        rounds = min(r.taken // r.size for r in own if r.size)
+        parts = [r.taken - rounds * r.size for r in own]
+        assert any(0 < p < r.size for p, r in zip(parts, own))  # blocks lie across documents
+    again = {r.doc_id: r.taken for r in source_mix.mix(_docs(spark, ["w " * n for n in sizes], source=["a", "b", "c"] * 20), seed=5).collect()}
+    assert again != {i: r.taken for i, r in got.items()}
+
+
+def test_each_block_has_one_place_and_its_words_count_once():
+    blocks = np.array([0, 1, 2, 7, 12, 60, 97])
+    start, stride = source_mix.seeded_order(blocks, 3)
+    for n, first, step in zip(blocks.tolist(), start.tolist(), stride.tolist()):
+        assert sorted((first + k * step) % n for k in range(n)) == list(range(n))
+
+
 def test_a_small_source_keeps_its_share_beside_a_large_one(spark):
     texts = ["w " * 1_000_000] * 6 + ["only five words of text"]
     got = {r.doc_id: r for r in source_mix.mix(_docs(spark, texts, source=["a"] * 6 + ["b"])).collect()}
