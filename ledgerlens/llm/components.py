@@ -9,11 +9,13 @@ round at most.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, state_path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -22,6 +24,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``saved`` as a compressed table: for many rows whose columns repeat, or are not all read again."""
+    spark, path = df.sparkSession, state_path(df.sparkSession, f"rows-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A join on ``keys`` that stays spread out when one key holds a large share of ``left``.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.bits import bit_set, holds
-from ledgerlens.llm.components import saved, split_join
+from ledgerlens.llm.components import split_join, stored
 
 RUN = 3          # sentences of one run, at least
 MIN_WORDS = 10   # runs with fewer words repeat by chance,
@@ -160,7 +160,7 @@ def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", tex
     kind = rows.schema["doc_id"].dataType.simpleString()
     often = rows.mapInArrow(lambda b: _hashes(b, run), "a long").groupBy("a").count().where("count > 1")
     bits = bit_set(often, F.col("a"))
-    runs = saved(rows.mapInArrow(
+    runs = stored(rows.mapInArrow(
         lambda b: _repeated(b, run, bits), f"doc_id {kind}, version long, a long, b long, place long, again boolean"))
     repeated = runs.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = split_join(runs, repeated.select("a", "b", "first"), ["a", "b"]).where("again OR NOT doc_id <=> first")
