@@ -12,12 +12,26 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root, state_path
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH = 2000     # texts that travel to Python together; Spark's own 10,000 can be very large
+
+
+def light_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to ``BATCH``; a smaller setting stays.
+
+    A batch of texts is held by the executor and by its Python worker at once,
+    and neither returns all of that memory between jobs.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH:
+        spark.conf.set(BATCH_SETTING, BATCH)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)
@@ -36,9 +50,10 @@ def split_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "i
 
     Spark splits an overfull partition of a join only if both inputs were
     shuffled for that join alone.  An aggregate on the same keys would lend it
-    its own shuffle; one more key, made of the others, prevents that.
+    its own shuffle; one more key, made of the others, prevents that.  One bit
+    is enough, and takes next to no room in the compressed shuffle.
     """
-    own = F.xxhash64(*keys)
+    own = F.xxhash64(*keys) > 0
     return left.withColumn("_own", own).join(right.withColumn("_own", own), ["_own", *keys], how).drop("_own")
 
 

@@ -17,10 +17,13 @@ from ledgerlens.llm import (
     byte_bpe, collocations as phrases, exact_dedup, fill_in_middle, language_id, license_scan, line_dedup, piece_bpe, quality,
     sentence_dedup, simhash_dedup, source_mix, vector_dedup,
 )
+from ledgerlens.llm.components import light_batches
 from ledgerlens.sources.catalog import ParquetCatalog
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The table of texts; sets the session to hand few of them to Python at once."""
+    light_batches(spark)
     return ParquetCatalog(spark, tables).read("documents")
 
 
