@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, exact_dedup, jobs, language_id, simhash_dedup, source_mix
-from ledgerlens.llm.components import saved
+from ledgerlens.llm.components import light_batches, saved
 from ledgerlens.session import state_path
 from ledgerlens.sources.sinks import remove_own
 
@@ -29,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Where no language can be learned, every text with a letter stays.  Repeated
     rows stay, an empty table stays empty, and columns of any name are kept.
     """
+    light_batches(spark)
     net = language_id.learn(docs)
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -42,6 +43,7 @@ def _named(docs: DataFrame) -> tuple[DataFrame, str]:
     Rows of a stored table are named by file and place, so its texts need not
     be stored again; any other table is stored first.
     """
+    light_batches(docs.sparkSession)
     name = "row"
     while name in docs.columns:
         name += "_"
@@ -110,6 +112,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     Null and empty texts have no tokens; repeated rows stay, an empty table gives
     an empty result, and other columns are left out.
     """
+    light_batches(spark)
     return byte_bpe.encode(docs, jobs.token_ranks()).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
