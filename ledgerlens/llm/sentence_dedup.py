@@ -35,6 +35,7 @@ RUN = 3          # sentences of one run, at least
 MIN_WORDS = 10   # runs with fewer words repeat by chance,
 MIN_BYTES = 60   # unless they have so many bytes, as in text without spaces
 ROWS = 500       # texts whose runs are held together
+SHORT = 24       # bits that the short hash of a run leaves out; the other 40 seldom agree by chance
 WINDOW = 8       # neighbouring words of which one begins a new piece
 
 # A number per byte, none for white space; a word's hash is the sum over its bytes.
@@ -113,9 +114,9 @@ def _runs(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[tuple[pa.Reco
 
 
 def _hashes(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """One hash of every run, and nothing else."""
+    """The short hash of every run, and nothing else."""
     for _, _, _, h, _ in _runs(batches, run):
-        yield pa.RecordBatch.from_arrays([pa.array(h[:, 0])], ["a"])
+        yield pa.RecordBatch.from_arrays([pa.array((h[:, 0].view(np.uint64) >> np.uint64(SHORT)).view(np.int64))], ["a"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], run: int, bits: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -159,7 +160,7 @@ def without_repeats(docs: DataFrame, run: int = RUN, id_col: str = "doc_id", tex
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     often = rows.mapInArrow(lambda b: _hashes(b, run), "a long").groupBy("a").count().where("count > 1")
-    bits = bit_set(often, F.col("a"))
+    bits = bit_set(often, F.shiftleft("a", SHORT))
     runs = stored(rows.mapInArrow(
         lambda b: _repeated(b, run, bits), f"doc_id {kind}, version long, a long, b long, place long, again boolean"))
     repeated = runs.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
