@@ -1,23 +1,22 @@
-"""Near-duplicate vectors: all pairs at or above a cosine, found by dual traversal of cover trees.
+"""Near-duplicate vectors: all pairs at or above a cosine, compared block by block.
 
 Vectors are scaled to length one, where cosine and distance say the same.
 Equal vectors are collapsed into one node with a count.  The nodes are dealt
-to cells around pivots, cells are cut into blocks of bounded size, and every
-block gets a cover tree: nested levels of centres whose radii halve, each
-node knowing the true distance to its farthest descendant.
-
-Two blocks are compared by descending both trees at once.  A pair of nodes
-whose centres are farther apart than the linking distance plus both radii
-holds no link and is dropped with everything below it; what is left at the
-bottom is checked in double precision.  Whole cells are ruled out the same
-way before any vector is moved.  A task returns counts and a spanning forest
-of its links, never the links themselves.
+to cells around pivots, and cells are cut into blocks of bounded size, whose
+rows are kept in tiles around centres of their own.
+
+Two cells, or two tiles, that are farther apart than the linking distance plus
+both radii hold no link and are never compared.  All others are, by
+single-precision matrix products; pairs too close to the limit for these are
+checked in double precision.  Without structure in the vectors every pair is
+compared, so the number of products grows with the square of the table.  Blocks
+grow with it up to a fixed size, which keeps copies of them few.  A task returns
+counts and a spanning forest of its links, never the links themselves.
 """
 
 from __future__ import annotations
 
 import io
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -27,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import Forest, connected_components, saved
+from ledgerlens.llm.components import BATCH_SETTING, Forest, connected_components, saved
 
-BLOCK = 4096          # vectors of one block
-MAX_PIVOTS = 1024     # pivots are drawn from a sample of four times as many vectors
-RADII = (1.0, 0.5, 0.25, 0.125)
-SLACK = 1e-5          # single-precision error allowed for while pruning
-TILE = 1 << 18        # pairs whose vectors are held side by side
+BLOCK = 4096             # vectors of one block; more in large tables,
+BLOCK_BYTES = 1 << 23    # up to this size
+LEAST_BLOCKS = 16        # and as long as there are this many blocks to spread over tasks
+MAX_PIVOTS = 1024
+SLACK = 1e-5             # rounding allowed for while pruning
+PRODUCTS = 1 << 21       # cosines held at once
 
 
 def _unit(size: int):
@@ -77,122 +77,59 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def _net(x: np.ndarray, radius: float) -> np.ndarray:
-    """For every row the row that is its centre; centres are more than ``radius`` apart, the first row is one."""
-    centre, left = np.zeros(len(x), np.int64), np.arange(len(x))
-    while len(left):
-        some = left[:64]
-        near = _distance(x[some] @ x[left].T) <= radius
-        taken = np.zeros(len(left), bool)
-        for k, c in enumerate(some):
-            if not taken[k]:
-                near[k, k] = True
-                new = near[k] & ~taken
-                centre[left[new]] = c
-                taken |= new
-        left = left[~taken]
-    return centre
-
-
-def _tree(x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """An order of the rows and, per level, the bounds of its nodes in that order; a node's first row is its centre."""
-    order, bounds, levels = np.arange(len(x)), np.array([0, len(x)]), []
-    for radius in RADII:
-        levels.append(bounds)
-        cuts = [np.array([0])]
-        for a, b in zip(bounds, bounds[1:]):
-            if b - a > 1:
-                rows = order[a:b]
-                centre = _net(x[rows], radius)
-                by = np.argsort(centre, kind="stable")
-                order[a:b] = rows[by]
-                cuts.append(a + np.flatnonzero(np.diff(centre[by])) + 1)
-            cuts.append(np.array([b]))
-        bounds = np.concatenate(cuts)
-    return order, [*levels, bounds, np.arange(len(x) + 1)]
-
-
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
-    """One block as one row: ids, counts, vectors in tree order, and the levels with their radii."""
+    """One block as one row: ids, counts and vectors, ordered by tile, and the centres and radii of the tiles."""
     x = _matrix(rows["unit"].tolist())
-    order, levels = _tree(x)
+    centres = x[np.linspace(0, len(x) - 1, math.isqrt(len(x)), dtype=np.int64)]
+    tile = np.concatenate([(x[at:at + BLOCK] @ centres.T).argmax(1) for at in range(0, len(x), BLOCK)])
+    order = np.argsort(tile, kind="stable")
+    some, starts = np.unique(tile[order], return_index=True)
     x = x[order]
-    parts = {"ids": rows["node"].to_numpy()[order], "counts": rows["copies"].to_numpy()[order], "x": x}
-    for k, bounds in enumerate(levels):
-        size = np.diff(bounds)
-        far = _distance(np.einsum("ij,ij->i", x, np.repeat(x[bounds[:-1]], size, axis=0)))
-        parts |= {f"bounds{k}": bounds, f"radius{k}": np.maximum.reduceat(far, bounds[:-1])}
-    np.savez(out := io.BytesIO(), **parts)
-    return pd.DataFrame({"block": rows["block"].iloc[:1], "tree": [out.getvalue()]})
+    far = _distance(np.einsum("ij,ij->i", x, centres[tile[order]]))
+    np.savez(
+        out := io.BytesIO(), ids=rows["node"].to_numpy()[order], counts=rows["copies"].to_numpy()[order], x=x,
+        bounds=np.append(starts, len(x)), centres=centres[some], radius=np.maximum.reduceat(far, starts),
+    )
+    return pd.DataFrame({"block": rows["block"].iloc[:1], "vectors": [out.getvalue()]})
 
 
 class _Block:
-    def __init__(self, tree: bytes):
-        with np.load(io.BytesIO(tree)) as f:
+    def __init__(self, packed: bytes):
+        with np.load(io.BytesIO(packed)) as f:
             self.ids, self.counts, self.x = f["ids"], f["counts"], f["x"]
-            self.bounds = [f[f"bounds{k}"] for k in range(len(RADII) + 2)]
-            self.radius = [f[f"radius{k}"] for k in range(len(RADII) + 2)]
+            self.bounds, self.centres, self.radius = f["bounds"], f["centres"], f["radius"]
         self.single = self.x.astype(np.float32)
 
 
-def _children(block: _Block, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First child and number of children of ``nodes`` in the next level."""
-    ends = np.searchsorted(block.bounds[level + 1], block.bounds[level])
-    return ends[nodes], ends[nodes + 1] - ends[nodes]
-
-
 def _linked(a: _Block, b: _Block, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows at or above ``cosine``, in pieces, by descending both trees."""
+    """Pairs of rows at or above ``cosine``, in pieces; of one block with itself, each pair at least once."""
+    size = a.x.shape[1]
+    slack = (size + 8) * 2.0**-23  # bounds the error of a single-precision cosine
     reach = math.sqrt(2 - 2 * cosine) + SLACK
-    last = len(RADII) + 1
-    stack = [(0, np.array([0]), np.array([0]))]
-    while stack:
-        level, i, j = stack.pop()
-        if level == last:
-            for at in range(0, len(i), TILE):
-                p, q = i[at:at + TILE], j[at:at + TILE]
-                keep = np.einsum("ij,ij->i", a.x[p], b.x[q]) >= cosine
-                yield p[keep], q[keep]
+    near = _distance(a.centres @ b.centres.T) <= reach + a.radius[:, None] + b.radius[None, :]
+    if a is b:
+        near = np.triu(near)
+    for tile, others in enumerate(near):
+        cols = None if others.all() else np.flatnonzero(np.repeat(others, np.diff(b.bounds)))
+        right = b.single if cols is None else b.single[cols]
+        if not len(right):
             continue
-        (si, ni), (sj, nj) = _children(a, level, i), _children(b, level, j)
-        wide = ni * nj > BLOCK
-        for k in np.flatnonzero(wide):  # many children on both sides: one matrix product
-            rows, cols = np.arange(si[k], si[k] + ni[k]), np.arange(sj[k], sj[k] + nj[k])
-            # Nodes of like width are taken together, so that one bound per row fits them all.
-            width = np.searchsorted(sorted(RADII), b.radius[level + 1][cols])
-            for at, w in itertools.product(range(0, len(rows), 1024), np.unique(width)):
-                part, like = rows[at:at + 1024], cols[width == w]
-                dots = a.single[a.bounds[level + 1][part]] @ b.single[b.bounds[level + 1][like]].T
-                limit = reach + SLACK + a.radius[level + 1][part] + b.radius[level + 1][like].max()
-                p, q = np.nonzero(dots >= (1 - limit**2 / 2 - SLACK).astype(np.float32)[:, None])
-                keep = _distance(dots[p, q]) <= reach + SLACK + a.radius[level + 1][part[p]] + b.radius[level + 1][like[q]]
-                if keep.any():
-                    stack.append((level + 1, part[p[keep]], like[q[keep]]))
-        si, ni, sj, nj = (v[~wide] for v in (si, ni, sj, nj))
-        ends = np.cumsum(ni * nj)
-        for first, until in _pieces(ends):
-            size = (ni * nj)[first:until]
-            k = np.repeat(np.arange(first, until), size)
-            within = np.arange(len(k)) - np.repeat(np.cumsum(size) - size, size)
-            p, q = si[k] + within // nj[k], sj[k] + within % nj[k]
-            d = _distance(np.einsum("ij,ij->i", a.single[a.bounds[level + 1][p]], b.single[b.bounds[level + 1][q]]))
-            keep = d <= reach + SLACK + a.radius[level + 1][p] + b.radius[level + 1][q]
+        step = max(1, PRODUCTS // len(right))
+        for at in range(a.bounds[tile], a.bounds[tile + 1], step):
+            dots = (a.single[at:min(at + step, a.bounds[tile + 1])] @ right.T).ravel()
+            found = np.flatnonzero(dots >= np.float32(cosine - slack))
+            i, j = at + found // len(right), found % len(right)
+            j = j if cols is None else cols[j]
+            keep = dots[found] > cosine + slack
+            close = np.flatnonzero(~keep)
+            for some in np.array_split(close, 1 + len(close) * size // PRODUCTS):
+                keep[some] = np.einsum("ij,ij->i", a.x[i[some]], b.x[j[some]]) >= cosine
             if keep.any():
-                stack.append((level + 1, p[keep], q[keep]))
-
-
-def _pieces(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive items whose running total grows by about ``TILE``."""
-    first = 0
-    while first < len(ends):
-        done = ends[first - 1] if first else 0
-        until = max(first + 1, int(np.searchsorted(ends, done + TILE, "right")))
-        yield first, until
-        first = until
+                yield i[keep], j[keep]
 
 
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Per pair of blocks: every linked node, its number of links there, and the root of its tree of links."""
+    """Per pair of blocks: every linked node, its number of links there, and the root that its links lead to."""
     for batch in batches:
         for left, right in zip(batch.column(0), batch.column(1)):
             a = _Block(left.as_py())
@@ -215,12 +152,8 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
 
 
 def _pivots(nodes: DataFrame, count: int) -> np.ndarray:
-    """Centres of the coarsest cover-tree level with at least ``count`` nodes, from a bounded sample."""
-    rows = nodes.select("unit").orderBy(F.xxhash64("unit")).limit(4 * count).collect()
-    x = _matrix([bytes(r[0]) for r in rows])
-    order, levels = _tree(x)
-    starts = next((b[:-1] for b in levels if len(b) > count), levels[-1][:-1])
-    return x[order[starts[:count]]]
+    """``count`` vectors in the order of their hashes."""
+    return _matrix([bytes(r[0]) for r in nodes.select("unit").orderBy(F.xxhash64("unit")).limit(count).collect()])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
@@ -249,7 +182,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     total = nodes.count()
     if not total:
         return alone
-    found = saved(_found(nodes, total, cosine))
+    found = _found(nodes, total, size, cosine)
     named = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     full = (
@@ -265,14 +198,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     ).unionByName(alone)
 
 
-def _found(nodes: DataFrame, total: int, cosine: float) -> DataFrame:
+def _block_rows(total: int, size: int) -> int:
+    """Vectors of one block.  Each block travels to all others, so a large table needs large ones."""
+    return max(BLOCK, min(total // LEAST_BLOCKS, BLOCK_BYTES // (8 * size)))
+
+
+def _found(nodes: DataFrame, total: int, size: int, cosine: float) -> DataFrame:
+    """The rows of ``_compare`` for all pairs of blocks that may hold links, stored."""
     spark = nodes.sparkSession
-    pivots = _pivots(nodes, min(MAX_PIVOTS, math.ceil(total / BLOCK)))
+    block = _block_rows(total, size)
+    pivots = _pivots(nodes, min(MAX_PIVOTS, math.ceil(total / block)))
     placed = saved(nodes.select("node", "copies", "unit", _nearest(pivots)("unit").alias("at")).select(
         "node", "copies", "unit", "at.*"))
     # One row per pivot: how far its cell reaches and how many blocks it fills.
     cells = placed.groupBy("cell").agg(F.max("distance").alias("far"), F.count(F.lit(1)).alias("n")).toPandas()
-    cells["blocks"] = -(-cells["n"] // BLOCK)
+    cells["blocks"] = -(-cells["n"] // block)
     far = cells["far"].to_numpy()
     apart = _distance(pivots[cells["cell"]] @ pivots[cells["cell"]].T)
     near = np.argwhere(np.triu(apart <= math.sqrt(2 - 2 * cosine) + far[:, None] + far[None, :] + SLACK))
@@ -289,13 +229,19 @@ def _found(nodes: DataFrame, total: int, cosine: float) -> DataFrame:
         .selectExpr("CASE WHEN (p + q) % 2 = 0 THEN p ELSE q END AS i", "CASE WHEN (p + q) % 2 = 0 THEN q ELSE p END AS j")
     )
     per_cell = F.broadcast(spark.createDataFrame(cells[["cell", "blocks"]].astype("int64"), "cell long, blocks long"))
-    trees = saved(
+    packed = saved(
         placed.join(per_cell, "cell")
         .withColumn("block", F.expr("CAST(cell AS LONG) * 4294967296 + pmod(xxhash64(unit), blocks)"))
-        .select("block", "node", "copies", "unit").groupBy("block").applyInPandas(_pack, "block long, tree binary")
+        .select("block", "node", "copies", "unit").groupBy("block").applyInPandas(_pack, "block long, vectors binary")
     )
-    left = trees.select(F.col("block").alias("i"), F.col("tree").alias("left"))
-    right = trees.select(F.col("block").alias("j"), F.col("tree").alias("right"))
-    return pairs.join(left, "i").join(right, "j").select(
+    left = packed.select(F.col("block").alias("i"), F.col("vectors").alias("left"))
+    right = packed.select(F.col("block").alias("j"), F.col("vectors").alias("right"))
+    found = pairs.join(left, "i").join(right, "j").select(
         "left", F.when(F.col("i") != F.col("j"), F.col("right")).alias("right")
     ).mapInArrow(lambda batches: _compare(batches, cosine), "node long, links long, root long")
+    rows = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, 1)  # a pair of blocks is large: Python takes them one by one
+    try:
+        return saved(found)
+    finally:
+        spark.conf.set(BATCH_SETTING, rows)

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -124,6 +125,19 @@ def test_vectors_by_cosine(spark, monkeypatch):
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_blocks_of_vectors_grow_with_the_table_and_keep_links_at_the_limit():
+    assert vector_dedup._block_rows(50_000, 64) == 4096
+    assert 600_000 / vector_dedup._block_rows(600_000, 64) < 40  # each is copied to all others
+    rng = np.random.default_rng(4)
+    x = np.linalg.qr(rng.normal(size=(64, 64)))[0]
+    cosines = 0.9 + np.array([-1e-3, -1e-9, 1e-9, 1e-3])  # single precision cannot tell the middle two apart
+    y = np.array([c * x[0] + np.sqrt(1 - c * c) * x[k + 1] for k, c in enumerate(cosines)])
+    rows = pd.DataFrame({"block": 0, "node": range(5), "copies": 1, "unit": [v.tobytes() for v in [x[0], *y]]})
+    block = vector_dedup._Block(vector_dedup._pack(rows)["vectors"][0])
+    pairs = {frozenset(block.ids[[i, j]].tolist()) for p in vector_dedup._linked(block, block, 0.9) for i, j in zip(*p) if i != j}
+    assert {p for p in pairs if 0 in p} == {frozenset((0, 3)), frozenset((0, 4))}
+
+
 def test_repeated_passages_go_from_all_but_the_first_place(spark):
     passage = "The first sentence has some words. The second one has a few more words. And here the third one ends."
     rows = [(3, f"Before it all. {passage} After it all.", 0, ""), (1, f"{passage}\nOnly here.", 0, ""), (2, f"{passage} {passage}", 0, ""),
