@@ -138,6 +138,29 @@ def test_busy_key_spanning_many_chunks(spark):
     assert Counter(tuple(r) for r in by_day.collect()) == Counter(ref)
 
 
+def test_keys_go_on_from_task_to_task_and_batch_to_batch(spark):
+    """Change sets cut by batches, and a key whose history many tasks share, give the rows of the plain rules."""
+    cells, texts = [], ("1", "2.5", None, "bad")
+    for i in range(160):
+        action = "INSERT" if i % 37 == 5 else "UPDATE"
+        for j, column in enumerate(("Price", "Name", "LotSize", "Price")[: 1 + i % 4]):
+            value = texts[(i // 11 + j) % 4] if i % 9 == 0 else str(i + j)
+            cells.append((4 * i + j, "HOT" if i % 8 else f"K{i % 3}", action, column, value, T0 + dt.timedelta(hours=9 * i)))
+    log = _log(spark, cells)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    was, adaptive = spark.conf.get(name), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    try:
+        spark.conf.set(name, 3)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        out = replay(log, INSTRUMENT)
+        got = Counter(tuple(r) for r in out.versions.collect()), Counter(tuple(r) for r in out.rejects.collect())
+    finally:
+        spark.conf.set(name, was)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    want = replay_reference([r.asDict() for r in log.collect()], "Instrument", INSTRUMENT.schema)
+    assert got == tuple(Counter(w) for w in want) and got[0] and got[1]
+
+
 def test_latest_versions_prefers_update_at_equal_time(spark):
     v = replay(_log(spark, [
         (1, "K", "INSERT", "Price", "1", T0),
