@@ -161,6 +161,23 @@ def test_keys_go_on_from_task_to_task_and_batch_to_batch(spark):
     assert got == tuple(Counter(w) for w in want) and got[0] and got[1]
 
 
+def _shuffled(df) -> str:
+    """What the plan's shuffles move, as the plan's text names it."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return "\n".join(part for part in text.split("\n\n") if ") Exchange" in part.split("\n")[0])
+
+
+def test_version_rows_are_not_shuffled(spark):
+    """Values are carried without a shuffle of version rows, and checking these moves no texts but their key."""
+    from ledgerlens.plans.history import version_table_validation
+
+    versions = replay(_log(spark, [(1, "K", "INSERT", "Name", "n", T0), (2, "K", "UPDATE", "Price", "2", T0)]), INSTRUMENT).versions
+    checked = version_table_validation(versions).select("logkey", "valid", "problems")
+    moved = [part for part in _shuffled(checked).split("Input")[1:] if "_part" not in part]
+    assert moved and not any("name#" in part for part in moved)
+    assert [(r.valid, r.problems) for r in checked.collect()] == [(False, ["null_key"])] * 2
+
+
 def test_latest_versions_prefers_update_at_equal_time(spark):
     v = replay(_log(spark, [
         (1, "K", "INSERT", "Price", "1", T0),
