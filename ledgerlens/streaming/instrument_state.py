@@ -59,9 +59,10 @@ def run_instrument_state(
         if cells.isEmpty():
             return
         sinks.replace_partitions(cells, cells_path, ["bucket", "batch"])
-        touched = [r.bucket for r in cells.select("bucket").distinct().collect()]
         stored = T.StructType(CHANGE_LOG.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType())])
         history = spark.read.schema(stored).parquet(cells_path)
+        # The stored batch tells its buckets by its folders; the stream's files are not read again.
+        touched = [r.bucket for r in history.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
         history = history.where(F.col("bucket").isin(touched))
         current = latest_versions(replay(history.drop("batch"), spec).versions)
         marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
