@@ -75,6 +75,26 @@ def choose_one_per_key(target: DataFrame, keys: Sequence[str], order: Sequence[s
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in list(order) + rest])
 
 
+def status_of(abnormal: Column, present: Column, amount: Column, measure: Column) -> Column:
+    """Class of a source row; ``present`` tells whether it has a target row."""
+    return (
+        F.when(abnormal, F.lit(MISMATCH))
+        .when(~present, F.lit(SOURCE_ONLY))
+        .when(F.abs(amount) == F.abs(measure), F.lit(MATCHED))
+        .otherwise(F.lit(MISMATCH))
+    )
+
+
+def reason_of(status: Column, abnormal: Column, explained: Column) -> Column:
+    """Reason of a source row's class; ``explained`` is that of an ordinary mismatch."""
+    return (
+        F.when(abnormal, F.lit(ABNORMAL_ACCOUNT))
+        .when(status == MATCHED, F.lit("Match"))
+        .when(status == MISMATCH, explained)
+        .cast("string")
+    )
+
+
 def reconcile(source: DataFrame, target: DataFrame, spec: ReconcileSpec) -> DataFrame:
     """Classify source and target rows; see the module docstring for the classes.
 
@@ -101,22 +121,11 @@ def reconcile(source: DataFrame, target: DataFrame, spec: ReconcileSpec) -> Data
     amount, measure = F.col(spec.amount), F.col(p + "balance")
     present = F.col("_target").isNotNull()
     abnormal = F.col(spec.account).isNull() if spec.account else F.lit(False)
-    status = (
-        F.when(abnormal, F.lit(MISMATCH))
-        .when(~present, F.lit(SOURCE_ONLY))
-        .when(F.abs(amount) == F.abs(measure), F.lit(MATCHED))
-        .otherwise(F.lit(MISMATCH))
-    )
-    joined = joined.withColumn("status", status)
+    joined = joined.withColumn("status", status_of(abnormal, present, amount, measure))
     for add in spec.evidence:
         joined = add(joined)
     explained = spec.explain if spec.explain is not None else F.lit(None).cast("string")
-    reason = (
-        F.when(abnormal, F.lit(ABNORMAL_ACCOUNT))
-        .when(F.col("status") == MATCHED, F.lit("Match"))
-        .when(F.col("status") == MISMATCH, explained)
-    )
-    joined = joined.withColumn("reason", reason.cast("string")).drop("_target")
+    joined = joined.withColumn("reason", reason_of(F.col("status"), abnormal, explained)).drop("_target")
 
     source_keys = source.select(*[F.col(s).alias(f"_sk{i}") for i, (s, _) in enumerate(spec.keys)])
     tgt_all = prefixed(target)

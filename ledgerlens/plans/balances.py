@@ -145,24 +145,23 @@ def _of_types(closing: DataFrame, balance_types: str | Sequence[str]) -> DataFra
 
 def cash_source_totals_by_type(
     closing: DataFrame, accounts: DataFrame, balance_types: Sequence[str], dedupe_accounts: bool = False,
-    alias_before_sum: bool = False, per: Sequence[str] = (),
+    alias_before_sum: bool = False,
 ) -> DataFrame:
     """Source cash balances of several balance types in one pass, keyed by ``balancetype`` first.
 
     ``dedupe_accounts`` counts a client's equal account numbers once, so its
     total is not multiplied; ``alias_before_sum`` merges a legacy currency with
-    the ISO code it stands for.  ``per`` names further columns of ``closing``
-    that keep balances apart.  ``source_ccy`` is the currency as it was summed.
+    the ISO code it stands for.  ``source_ccy`` is the currency as it was summed.
     """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
     if dedupe_accounts:
         accounts = accounts.distinct()
     if alias_before_sum:
         eligible = eligible.withColumn("ccy", alias_currency("ccy"))
-    per_client = eligible.groupBy(*per, "balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, [*per, "balancetype", "ccy"])
+    per_client = eligible.groupBy("balancetype", "clntcode", "ccy").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, ["balancetype", "ccy"])
     return totals.select(
-        *per, "balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance", F.col("ccy").alias("source_ccy")
+        "balancetype", "clntcode", "accounts", alias_currency("ccy").alias("ccy"), "balance", F.col("ccy").alias("source_ccy")
     )
 
 
@@ -187,25 +186,25 @@ def map_markets(closing: DataFrame, markets: DataFrame) -> DataFrame:
 
 def position_source_totals_by_type(
     closing: DataFrame, accounts: DataFrame, markets: DataFrame, balance_types: Sequence[str],
-    dedupe_accounts: bool = False, trim_before_sum: bool = False, per: Sequence[str] = (),
+    dedupe_accounts: bool = False, trim_before_sum: bool = False,
 ) -> DataFrame:
     """Source positions of several balance types in one pass, keyed by ``balancetype`` first.
 
-    ``dedupe_accounts`` and ``per`` are those of the cash totals;
-    ``trim_before_sum`` merges instrument codes that differ only by blanks around
-    them.  ``source_instrument`` is the code as it was summed.
+    ``dedupe_accounts`` is that of the cash totals; ``trim_before_sum`` merges
+    instrument codes that differ only by blanks around them.
+    ``source_instrument`` is the code as it was summed.
     """
     eligible = eligible_source_clients(_of_types(closing, balance_types))
     if dedupe_accounts:
         accounts = accounts.distinct()
     if trim_before_sum:
         eligible = eligible.withColumn("instrument", trim_ascii("instrument"))
-    per_market = eligible.groupBy(*per, "balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
+    per_market = eligible.groupBy("balancetype", "clntcode", "market", "instrument").agg(F.sum("asat").alias("asat"))
     mapped = map_markets(per_market, markets)
-    per_client = mapped.groupBy(*per, "balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
-    totals = _fan_out(per_client, accounts, [*per, "balancetype", "marketid", "instrument"])
+    per_client = mapped.groupBy("balancetype", "clntcode", "marketid", "instrument").agg(F.sum("asat").alias("balance"))
+    totals = _fan_out(per_client, accounts, ["balancetype", "marketid", "instrument"])
     return totals.select(
-        *per, "balancetype", "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance",
+        "balancetype", "clntcode", "accounts", "marketid", trim_ascii("instrument").alias("instrument"), "balance",
         F.col("instrument").alias("source_instrument"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.reconcile import MATCHED, MISMATCH, SOURCE_ONLY, TARGET_ONLY
+from ledgerlens.plans import run_series
 from ledgerlens.plans.reconciliation import (
     BALANCE_LABELS,
     BALANCE_TYPES,
@@ -18,8 +19,10 @@ from ledgerlens.plans.reconciliation import (
     position_result,
     reconcile_cash,
     reconcile_positions,
+    source_account_map,
 )
 from ledgerlens.schemas import CASH_REPORT_HEADER, POSITION_REPORT_HEADER
+from ledgerlens.session import joins_in_place
 from ledgerlens.sources import sinks
 from ledgerlens.sources.catalog import Sides
 
@@ -143,8 +146,17 @@ def store_runs(sides: Sides, out_path: str, run_dates: Sequence[dt.date] | None
     run_dates = target_dates(sides) if run_dates is None else run_dates
     if not run_dates:
         raise ValueError("the target has no daily balances to reconcile")
-    cash, positions = (r(sides, BALANCE_TYPES, dates, run_dates=run_dates) for r in RECONCILERS.values())
-    sinks.replace_partitions(_both_domains(cash, positions), out_path, ["asatdate"])
+    if dates.cutoff is None:
+        raise ValueError("ledger reconciliation needs the order cut-off")
+    accounts = run_series.client_accounts(source_account_map(sides)).persist()
+    try:
+        cash, positions = (
+            f(sides, accounts, run_dates, dates.cutoff) for f in (run_series.cash_on_dates, run_series.positions_on_dates)
+        )
+        with joins_in_place(accounts.sparkSession):
+            sinks.replace_partitions(_both_domains(cash, positions), out_path, ["asatdate"])
+    finally:
+        accounts.unpersist()
 
 
 def break_aging(runs: DataFrame) -> DataFrame:
@@ -162,7 +174,7 @@ def break_aging(runs: DataFrame) -> DataFrame:
         "domain", "balancetype",
         *[F.when(only_target, F.col(t).cast("string")).otherwise(F.col(c)).alias(c) for c, t in target_side.items()],
         F.array_position(days, F.col("asatdate")).cast("int").alias("_run"),
-    ).distinct()
+    ).repartition(*key).distinct()  # every later step works on the rows of one key
     # Within a series the run's number and the row's number grow alike.
     series = F.col("_run") - F.row_number().over(Window.partitionBy(*key).orderBy("_run"))
     return breaks.withColumn("_series", series).groupBy(*key, "_series").agg(
