@@ -1,12 +1,12 @@
 """SentencePiece BPE: whole texts to piece ids and back.
 
-The ids of a text end, for each of its prefixes, in one certain last piece.  The
-encoder goes through the pieces that an automaton finds in the text.  A piece
-that ends at a place is the last one there if it may follow the last piece of
-what lies before it: if merging the two pieces' characters by rank gives back
-just these two.  Every place stores its last piece, and the ids are read off
-backwards from the end.  This takes time in proportion to the text, however long
-a stretch without spaces is.
+The ids of a text end, for each of its prefixes, in one certain last piece.  A
+piece that ends at a place is the last one there if it may follow the last piece
+of what lies before it: if merging the two pieces' characters by rank gives back
+just these two.  From each place the encoder goes on with the longest piece that
+an automaton finds there and that may follow.  Where none may, it steps back to
+a shorter one and never comes to that place again.  This takes time in
+proportion to the text, however long a stretch without spaces is.
 
 Stretches that no piece reaches across are encoded apart, and frequent ones are
 remembered.  Characters without a piece are written as bytes.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import array
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -33,17 +33,35 @@ LONG = 64              # characters from which on a word or stretch is not
 SPACE = "▁"       # how pieces write a space
 
 
-class Pieces(dict):
-    """The pieces of a model, and the ids of words as packed 32-bit integers, worked out when first asked for.
+class Remembered(dict):
+    """Values by short text, worked out when first asked for; ``forget`` drops those not asked for since the last time."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self.work_out = work_out
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.work_out(key)
+        if len(key) < LONG:
+            self[key] = value
+        return value
+
+    def forget(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
 
-    A word is asked for without the space before it.
-    """
+
+class Pieces:
+    """The pieces of a model, and the ids of texts as packed 32-bit integers."""
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lib = self.library
         ids = range(lib.get_piece_size())
         self.ids = {lib.id_to_piece(i): i for i in ids if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))}
+        self.packed = {piece: array.array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.rank = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [i for i in ids if lib.is_byte(i)]
         if len(self.bytes) != 256:
@@ -52,10 +70,13 @@ class Pieces(dict):
         for piece in self.ids:
             self.found.add_word(piece, piece)
         self.found.make_automaton()
+        self.reach = max(map(len, self.ids))
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None) for p in self.ids}
         self.halves: dict[str, list[str] | None] = {}
         self.follows: dict[str, dict[str, bool]] = {}
         self.pairs = 0
-        self.stretches: dict[str, bytes] = {}
+        self.words = Remembered(self.of_word)  # asked for without the space before them
+        self.stretches = Remembered(self.of_stretch)
         neighbours = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.spaces_begin = all(a == SPACE or b != SPACE for a, b in neighbours)
         self.stretch = re.compile(self._stretch_pattern(neighbours))
@@ -109,57 +130,58 @@ class Pieces(dict):
             else:
                 until, left = self.rank[left], self.parts(left)[1]
 
+    def longest_at(self, stretch: str, at: int) -> str:
+        return next(self.found.iter_long(stretch[at:at + self.reach]))[1]
+
     def pieces(self, stretch: str) -> list[str]:
         """The pieces of a stretch whose characters all have one."""
-        last, follows = [""] + [None] * len(stretch), self.follows
-        for end, piece in self.found.iter(stretch):
-            end += 1
-            if last[end] is None:
-                before = last[end - len(piece)]  # empty at the start
+        # Of a long stretch the longest pieces are looked up one by one, so that they take no room.
+        longest = {end + 1 - len(p): p for end, p in self.found.iter_long(stretch)} if len(stretch) <= LONG else {}
+        out, at, before, follows = [], 0, "", self.follows
+        dead = set()  # places from which no piece goes on
+        piece = longest.get(0) or self.longest_at(stretch, 0)
+        while True:
+            if piece is None:
+                dead.add(at)
+                piece = out.pop()
+                at -= len(piece)
+                before = out[-1] if out else ""
+            else:
                 try:
                     fits = follows[before][piece]
                 except KeyError:
                     fits = follows.setdefault(before, {})[piece] = self.may_follow(before, piece)
                     self.pairs += 1
-                if fits:
-                    last[end] = piece
-        out, at = [], len(stretch)
-        while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
-
-    def of_stretches(self, text: str) -> bytes:
-        packed = []
-        for match in self.stretch.finditer(text):
-            stretch = match.group()
-            ids = self.stretches.get(stretch)
-            if ids is None:
-                known = stretch[-1] in self.ids
-                ids = array.array("i", [self.ids[p] for p in self.pieces(stretch)] if known else [self.bytes[b] for b in stretch.encode()]).tobytes()
-                if len(stretch) < LONG:
-                    self.stretches[stretch] = ids
-            packed.append(ids)
-        return b"".join(packed)
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.of_stretches(SPACE + word)
-        if len(word) < LONG:
-            self[word] = packed
-        return packed
+                if fits and at + len(piece) not in dead:
+                    out.append(piece)
+                    before = piece
+                    at += len(piece)
+                    if at == len(stretch):
+                        return out
+                    piece = longest.get(at) or self.longest_at(stretch, at)
+                    continue
+            piece = self.shorter[piece]
+
+    def of_stretch(self, stretch: str) -> bytes:
+        if stretch[-1] in self.ids:
+            return b"".join(map(self.packed.__getitem__, self.pieces(stretch)))
+        return array.array("i", [self.bytes[b] for b in stretch.encode()]).tobytes()
+
+    def of_word(self, word: str) -> bytes:
+        return b"".join(map(self.stretches.__getitem__, self.stretch.findall(SPACE + word)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, packed as 32-bit integers."""
-        for known in (self, self.stretches):
+        for known in (self.words, self.stretches):
             if len(known) > REMEMBERED:
-                known.clear()
+                known.forget()
         if self.pairs > 4 * REMEMBERED:
             self.follows.clear()
             self.pairs = 0
         text = self.library.normalize(text)
         if self.spaces_begin and text.startswith(SPACE) and SPACE * 2 not in text:
-            return b"".join(map(self.__getitem__, text[1:].split(SPACE)))
-        return self.of_stretches(text)
+            return b"".join(map(self.words.__getitem__, text[1:].split(SPACE)))
+        return b"".join(map(self.stretches.__getitem__, map(re.Match.group, self.stretch.finditer(text))))
 
 
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def test_piece_ids_equal_the_library(odd):
     assert all(r.listed == ",".join(map(str, r.ids)) and r.text == library.decode(r.ids) for r in rows)
 
 
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(piece_bpe, "REMEMBERED", 4)
+    pieces, searched = piece_bpe.Pieces(jobs.piece_model()), []
+    search = pieces.pieces
+    monkeypatch.setattr(pieces, "pieces", lambda stretch: searched.append(stretch) or search(stretch))
+    for i in range(40):
+        text = f"often x{i}y"
+        assert pieces.encode(text) == np.array(pieces.library.encode(text), np.int32).tobytes()
+    assert searched.count("▁often") == 1
+
+
+@pytest.mark.parametrize("letters", ["ab", "aehinorst", "=-_/", "etaoinshrdlu ETAOIN.,"])
+def test_pieces_of_stretches_that_need_steps_back(letters):
+    pieces, rng = piece_bpe.Pieces(jobs.piece_model()), random.Random(3)
+    for size in [*range(1, 70)] * 4 + [3000, 20_000]:
+        text = "".join(rng.choices(letters, k=size))
+        assert pieces.encode(text) == np.array(pieces.library.encode(text), np.int32).tobytes()
+
+
 def test_empty_tables(odd):
     none = odd.where("false")
     assert fill_in_middle.fill_in_middle(none).count() == 0
